@@ -15,8 +15,10 @@ Publishing a DataFrame into a slice:
    is *changed*.  The comparison is null-safe, so a change to or from NULL
    counts; a column the store lacks counts as NULL there, and columns only
    the store has are ignored.
-3. Write the change set to a staging table in the shared checkpoint folder
-   and count it there, before anything in the store is touched.
+3. Into an empty slice, write every row in one job that counts as it goes
+   and fails before committing on a NULL key.  Otherwise write the change
+   set to a staging table in the shared checkpoint folder and count it
+   there, before anything in the store is touched.
 4. If there is nothing to write, stop: a rerun on unchanged input writes
    nothing.  Otherwise rewrite only the years that hold changes, each with
    its untouched stored rows plus the new and changed rows, using dynamic
@@ -32,12 +34,11 @@ import logging
 from dataclasses import asdict, dataclass
 from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scorebook.store.workspace import fresh_dir, make_dirs, remove_own
+from scorebook.store.workspace import fresh_dir, has_files, make_dirs, remove_own
 
 log = logging.getLogger(__name__)
 
@@ -97,13 +98,9 @@ def read_slice(spark: SparkSession, target: str, container: str, data_type: str)
     Stored day numbers in ``date`` are turned back into dates.
     """
     path = slice_path(target, container, data_type)
-    try:
-        df = spark.read.option("mergeSchema", "true").parquet(path)
-    except AnalysisException as err:
-        if getattr(err, "getCondition", lambda: None)() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA") \
-                or "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+    if not has_files(spark, path):
+        return None
+    df = spark.read.option("mergeSchema", "true").parquet(path)
     return decode_epoch_day(df)
 
 
@@ -185,6 +182,39 @@ def pending_changes(spark: SparkSession, df: DataFrame, target: str, container:
     return change_set(incoming, read_slice(spark, target, container, data_type), null_safe)
 
 
+def _null_key_guard(df: DataFrame, what: str) -> DataFrame:
+    """Fail the job, before anything is committed, on a NULL ``year`` or ``id``."""
+    bad = F.col("year").isNull() | F.col("id").isNull()
+    message = F.lit(f"documents for {what} with a NULL year or id")
+    return df.where(F.coalesce(F.when(bad, F.raise_error(message)).cast("boolean"), F.lit(True)))
+
+
+def _raise_key_errors(run, what: str):
+    """Run ``run()``; a NULL-key failure raised inside a task becomes a ValueError."""
+    try:
+        return run()
+    except ValueError:
+        raise
+    except Exception as err:
+        if f"documents for {what} with a NULL year or id" in str(err):
+            raise ValueError(f"documents for {what} with a NULL year or id") from None
+        raise
+
+
+def _write_years(df: DataFrame, path: str) -> None:
+    """Replace the year partitions present in ``df``; other years keep their files."""
+    (df.write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic")
+       .partitionBy("year")
+       .parquet(path))
+
+
+def _warn_collisions(n: int, container: str, data_type: str) -> None:
+    if n:
+        log.warning("%s/%s: %d keys held by several different rows; the last by the "
+                    "documented order is stored", container, data_type, n)
+
+
 def publish(spark: SparkSession, df: DataFrame, target: str, container: str, data_type: str,
             lead=("ingested_at",), null_safe: bool = True) -> PublishReport:
     """Write the new and changed documents of ``df`` into one slice.
@@ -192,54 +222,62 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
     Returns the counts of new and changed rows, years rewritten and keys held
     by several different rows.  Empty input, or input equal to what is
     stored, writes nothing.
+
+    Into an empty slice every row is new, so the rows are written in one job
+    that also counts them and fails before committing on a NULL key.
+    Otherwise the change set is staged and counted first, then only the
+    touched years are rewritten.
     """
     for k in KEY:
         if k not in df.columns:
             raise ValueError(f"documents for {container}/{data_type} need a {k!r} column")
+    what = f"{container}/{data_type}"
     path = ensure_slice(spark, target, container, data_type)
     keyed = one_per_key(df, lead)
     stored = read_slice(spark, target, container, data_type)
-    marked = change_set(keyed, stored, null_safe, ignore=("colliding",), keep_unchanged=True)
 
+    if stored is None:
+        seen = Observation(f"publish {what}")
+        rows = _null_key_guard(keyed, what).observe(
+            seen,
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("colliding")).alias("colliding"),
+            F.collect_set("year").alias("years"),
+        )
+        _raise_key_errors(lambda: _write_years(rows.drop("colliding"), path), what)
+        m = seen.get
+        _warn_collisions(m["colliding"], container, data_type)
+        return PublishReport(container, data_type, m["rows"], 0, len(m["years"]), m["colliding"])
+
+    marked = change_set(keyed, stored, null_safe, ignore=("colliding",), keep_unchanged=True)
     staging = fresh_dir(spark, f"staging-{container}-{data_type}")
     try:
         # One job stages the change set together with the keys held by
         # several different rows, so nothing is recomputed for the counts.
-        (marked.where(F.col("change_kind").isNotNull() | F.col("colliding"))
-               .write.mode("overwrite").parquet(staging))
+        staged = (_null_key_guard(marked, what)
+                  .where(F.col("change_kind").isNotNull() | F.col("colliding")))
+        _raise_key_errors(lambda: staged.write.mode("overwrite").parquet(staging), what)
         marked_rows = spark.read.parquet(staging)
-        bad = marked_rows.where(F.col("year").isNull() | F.col("id").isNull()).limit(1).count()
-        if bad:
-            raise ValueError(f"documents for {container}/{data_type} with a NULL year or id")
         summary = (marked_rows.groupBy("year", "change_kind")
                               .agg(F.count(F.lit(1)).alias("rows"),
                                    F.count_if(F.col("colliding")).alias("colliding"))
                               .collect())
         n_collide = sum(r["colliding"] for r in summary)
-        if n_collide:
-            log.warning("%s/%s: %d keys held by several different rows; the last by the "
-                        "documented order is stored", container, data_type, n_collide)
+        _warn_collisions(n_collide, container, data_type)
         rows_new = sum(r["rows"] for r in summary if r["change_kind"] == "new")
         rows_changed = sum(r["rows"] for r in summary if r["change_kind"] == "changed")
         years = sorted({r["year"] for r in summary if r["change_kind"] is not None})
         report = PublishReport(container, data_type, rows_new, rows_changed, len(years), n_collide)
         if not years:
             return report
-        staged = marked_rows.where(F.col("change_kind").isNotNull()).drop("colliding")
-        fresh = staged.drop("change_kind")
-        if stored is None:
-            merged = fresh
-        else:
-            kept = (stored.where(F.col("year").isin(years))
-                          .join(fresh.select(*[_q(k) for k in KEY]), list(KEY), "left_anti"))
-            merged = kept.unionByName(fresh, allowMissingColumns=True)
-            merged = merged.select(*[_q(c) for c in fresh.columns],
-                                   *[_q(c) for c in merged.columns if c not in fresh.columns])
-        (merged.repartitionByRange("year", "id")
-               .write.mode("overwrite")
-               .option("partitionOverwriteMode", "dynamic")
-               .partitionBy("year")
-               .parquet(path))
+        fresh = (marked_rows.where(F.col("change_kind").isNotNull())
+                            .drop("colliding", "change_kind"))
+        kept = (stored.where(F.col("year").isin(years))
+                      .join(fresh.select(*[_q(k) for k in KEY]), list(KEY), "left_anti"))
+        merged = kept.unionByName(fresh, allowMissingColumns=True)
+        merged = merged.select(*[_q(c) for c in fresh.columns],
+                               *[_q(c) for c in merged.columns if c not in fresh.columns])
+        _write_years(merged, path)
         return report
     finally:
         remove_own(spark, staging)

@@ -53,6 +53,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds any data file (names starting with ``_`` or ``.`` do not count)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return False
+    pending = [p]
+    while pending:
+        for status in fs.listStatus(pending.pop()):
+            name = status.getPath().getName()
+            if name.startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                pending.append(status.getPath())
+            else:
+                return True
+    return False
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (staging data), recursively."""
     fs, p = _fs(spark, path)
