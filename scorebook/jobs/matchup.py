@@ -4,7 +4,7 @@ Publishes versus/versus, versus/player_pitcher and versus/player_batter.
 
 Run from the command line::
 
-    spark-submit -m scorebook.jobs.matchup DATA_ROOT TARGET
+    python -m scorebook.jobs.matchup DATA_ROOT TARGET
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ completes the store without doubling anything.
 
 Run from the command line::
 
-    spark-submit -m scorebook.jobs.stats DATA_ROOT TARGET
+    python -m scorebook.jobs.stats DATA_ROOT TARGET
 """
 
 from __future__ import annotations
