@@ -13,7 +13,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.jobs.runner import run_slices, stored_summary
+from scorebook.jobs.runner import job_session, run_slices, stored_summary
 from scorebook.jobs.slices import MATCHUP_INPUTS, MATCHUP_SLICES
 from scorebook.store.published import PublishReport
 from scorebook.store.workspace import fresh_dir
@@ -46,7 +46,7 @@ def main(argv=None) -> int:
     if len(args) != 2:
         print("usage: scorebook.jobs.matchup DATA_ROOT TARGET", file=sys.stderr)
         return 2
-    spark = SparkSession.builder.appName("scorebook-matchups").getOrCreate()
+    spark = job_session("scorebook-matchups")
     try:
         for report in run_matchup_job(spark, args[0], args[1]):
             print(report)

@@ -14,6 +14,28 @@ from scorebook.store.published import PublishReport, publish, read_slice
 log = logging.getLogger(__name__)
 
 
+def job_session(app_name: str) -> SparkSession:
+    """The session of a command-line run, with settings the jobs benefit from.
+
+    Adaptive execution re-plans joins and partition counts from real sizes
+    and splits skewed join partitions; code generation for sort-based
+    aggregation speeds up the struct aggregates that pick one row per key.
+    Settings given on the command line take precedence.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    defaults = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.codegen.aggregate.sortAggregate.enabled": "true",
+    }
+    spark = builder.getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in defaults.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+    return spark
+
+
 def run_slices(spark: SparkSession, root: str, target: str, slices, input_names,
                only=None) -> list[PublishReport]:
     """Build and publish each slice in turn; errors propagate.

@@ -17,7 +17,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.jobs.runner import run_slices, stored_summary
+from scorebook.jobs.runner import job_session, run_slices, stored_summary
 from scorebook.jobs.slices import STATS_INPUTS, STATS_SLICES
 from scorebook.store.published import PublishReport
 from scorebook.store.workspace import fresh_dir
@@ -40,7 +40,7 @@ def main(argv=None) -> int:
     if len(args) != 2:
         print("usage: scorebook.jobs.stats DATA_ROOT TARGET", file=sys.stderr)
         return 2
-    spark = SparkSession.builder.appName("scorebook-stats").getOrCreate()
+    spark = job_session("scorebook-stats")
     try:
         for report in run_stats_job(spark, args[0], args[1]):
             print(report)
