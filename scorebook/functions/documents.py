@@ -1,4 +1,4 @@
-"""Document tagging: every published row carries ``data_type`` and an ``id``.
+"""Document ids: every published row carries ``data_type`` and an ``id``.
 
 The id joins key parts with ``_``.  NULL parts are skipped, so a situation
 row with no category gets ``player_year_situation``.
@@ -16,20 +16,11 @@ def doc_id(*parts) -> Column:
     return F.concat_ws("_", *cols)
 
 
-def tag_player_documents(df: DataFrame, data_type: str, key_parts) -> DataFrame:
-    """Move the source ``id`` to ``player_id`` and add ``data_type`` and ``id``.
+def with_id_first(df: DataFrame, *parts) -> DataFrame:
+    """Add ``id`` from ``parts`` as the first column; the others keep their order."""
+    return df.select(doc_id(*parts).alias("id"), *[F.col(f"`{c}`") for c in df.columns])
 
-    ``key_parts`` are the columns, after renaming, that precede ``data_type``
-    in the document id, e.g. ``("player_id", "year")``.  The id is the first
-    column of the result; the other columns keep their order.
-    """
-    renamed = df.withColumnRenamed("id", "player_id").withColumn("data_type", F.lit(data_type))
-    ident = doc_id(*key_parts, "data_type").alias("id")
-    return renamed.select(ident, *[F.col(f"`{c}`") for c in renamed.columns])
 
-
-def tag_documents(df: DataFrame, data_type, key_parts) -> DataFrame:
-    """Add ``data_type`` (a literal or a column) and ``id`` at the end."""
-    dt = F.lit(data_type) if isinstance(data_type, str) else data_type
-    out = df.withColumn("data_type", dt)
-    return out.withColumn("id", doc_id(*key_parts, "data_type"))
+def with_id_last(df: DataFrame, *parts) -> DataFrame:
+    """Add ``id`` from ``parts`` as the last column."""
+    return df.withColumn("id", doc_id(*parts))

@@ -31,6 +31,9 @@ def innings_from_outs(outs_col="outs") -> Column:
     return F.floor(o / F.lit(3)).cast("double") + frac
 
 
-def round_innings(df, col: str = "IP", places: int = 3):
-    """Round an innings column to ``places`` in place (its position is kept)."""
-    return df.withColumn(col, F.round(F.col(col), places))
+def round_innings(df, col: str = "IP", places: int = 3, to_end: bool = False):
+    """Round an innings column to ``places``; ``to_end`` moves it to the last column."""
+    rounded = F.round(F.col(col), places)
+    if not to_end:
+        return df.withColumn(col, rounded)
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c != col], rounded.alias(col))

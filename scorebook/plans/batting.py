@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.functions import BATTER_SPLIT_RULES, classify, rounded_ratio, total
+from scorebook.functions import BATTER_SPLIT_RULES, classify, rounded_ratio, total, with_id_first
 from scorebook.operators import approx_distinct, approx_quantiles, last_by
 from scorebook.plans.common import (
     handedness,
@@ -105,8 +105,6 @@ def qualify_batters(season: DataFrame, teams: DataFrame) -> DataFrame:
                   .drop("team_G"))
 
 
-YEARLY_METRICS = ("TB", "SLG", "OBP", "OPS", "XBH", "ISOP", "GPA", "GO/AO", "BB/K")
-
 
 def batter_season_lines(basic, detail, games, teams) -> DataFrame:
     """Season line of every batter-season record.
@@ -121,8 +119,7 @@ def batter_season_lines(basic, detail, games, teams) -> DataFrame:
     order = joined.columns + ["is_regulated"]
     lines = batting_metrics(qualify_batters(joined, teams).select(*[q(c) for c in order]))
     lines = lines.withColumnRenamed("id", "player_id").withColumn("data_type", F.lit("yearly"))
-    ident = F.concat_ws("_", "player_id", "year", "data_type").alias("id")
-    return lines.select(ident, *[q(c) for c in lines.columns])
+    return with_id_first(lines, "player_id", "year", "data_type")
 
 
 def batter_game_documents(games: DataFrame) -> DataFrame:
@@ -133,8 +130,7 @@ def batter_game_documents(games: DataFrame) -> DataFrame:
         "gameAVG": rounded_ratio("H", "AB", 3),
         "data_type": F.lit("daily"),
     })
-    ident = F.concat_ws("_", "player_id", "date", "data_type").alias("id")
-    return out.select(ident, *[q(c) for c in out.columns])
+    return with_id_first(out, "player_id", "date", "data_type")
 
 
 def qualified_batter_list(lines: DataFrame, teams: DataFrame) -> DataFrame:

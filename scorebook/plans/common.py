@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.functions import doc_id, with_id_first
+
 
 def q(c: str) -> Column:
     """A column by name, quoted so that names such as ``2B`` or ``K/9`` work."""
@@ -67,7 +69,7 @@ def profile(season: DataFrame, hands: DataFrame, positions: DataFrame, data_type
     joined = (base.join(hands, "player_id", "left")
                   .join(positions, ["player_id", "year"], "left"))
     return joined.select(
-        F.concat_ws("_", F.col("player_id"), F.lit(data_type)).alias("id"),
+        doc_id("player_id", F.lit(data_type)).alias("id"),
         "player_id", "year", "team", "name", "is_regulated",
         "throwing", "hitting", "position",
         F.lit(data_type).alias("data_type"),
@@ -86,5 +88,4 @@ def situation_documents(splits: DataFrame, classifier: Column) -> DataFrame:
     out = (splits.withColumnRenamed("id", "player_id")
                  .withColumn("super_category", classifier)
                  .withColumn("data_type", F.lit("situation")))
-    ident = F.concat_ws("_", "player_id", "year", "category", "data_type").alias("id")
-    return out.select(ident, *[q(c) for c in out.columns])
+    return with_id_first(out, "player_id", "year", "category", "data_type")

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.functions import rounded_ratio, total
+from scorebook.functions import round_innings, rounded_ratio, total, with_id_first
 from scorebook.plans.common import player_positions as positions_of
-from scorebook.plans.common import q
 from scorebook.sources import read_table
 
 
@@ -19,15 +18,13 @@ def fielding_documents(fielding: DataFrame) -> DataFrame:
     zero-filled.  The id has no position, so a player's positions in one
     season share it.
     """
-    out = (fielding.withColumnRenamed("id", "player_id")
-                   .withColumn("IP", F.round("IP", 3))
+    out = (round_innings(fielding.withColumnRenamed("id", "player_id"), "IP")
                    .withColumns({
                        "FPCT": rounded_ratio(total("PO", "A"), total("PO", "A", "E"), 3),
                        "CS_per": rounded_ratio("CS", total("SB", "CS"), 1, scale=100),
                        "data_type": F.lit("yearly"),
                    }))
-    ident = F.concat_ws("_", "player_id", "year", "data_type").alias("id")
-    return out.select(ident, *[q(c) for c in out.columns])
+    return with_id_first(out, "player_id", "year", "data_type")
 
 
 def running_documents(running: DataFrame) -> DataFrame:
@@ -42,8 +39,7 @@ def running_documents(running: DataFrame) -> DataFrame:
         "SB_per": rounded_ratio("SB", "SBA", 1, scale=100),
         "data_type": F.lit("yearly"),
     })
-    ident = F.concat_ws("_", "player_id", "year", "data_type").alias("id")
-    return out.select(ident, *[q(c) for c in out.columns])
+    return with_id_first(out, "player_id", "year", "data_type")
 
 
 def fielder_yearly(spark: SparkSession, root: str) -> DataFrame:

@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.functions import with_id_last
 from scorebook.sources import read_table
 
 
 def versus_documents(matchups: DataFrame) -> DataFrame:
     """Every matchup row as a ``versus`` document; rows may share an id."""
     out = matchups.withColumn("data_type", F.lit("versus"))
-    return out.withColumn("id", F.concat_ws("_", "pitcher_id", "batter_id", "year", "data_type"))
+    return with_id_last(out, "pitcher_id", "batter_id", "year", "data_type")
 
 
 def _directory(matchups: DataFrame, role: str) -> DataFrame:
     cols = [f"{role}_id", role, f"{role}_team", "year"]
     data_type = f"player_{role}"
     out = matchups.select(*cols).distinct().withColumn("data_type", F.lit(data_type))
-    return out.withColumn("id", F.concat_ws("_", f"{role}_id", "year", "data_type"))
+    return with_id_last(out, f"{role}_id", "year", "data_type")
 
 
 def pitcher_directory(matchups: DataFrame) -> DataFrame:

@@ -10,8 +10,10 @@ from scorebook.functions import (
     classify,
     innings_from_outs,
     outs,
+    round_innings,
     rounded_ratio,
     total,
+    with_id_first,
 )
 from scorebook.operators import approx_distinct, last_by
 from scorebook.plans.common import (
@@ -34,12 +36,6 @@ PITCHING_COUNTS = ("H", "HR", "BB", "HBP", "SO", "R", "ER")
 # Decisions recorded in ``res``, matched exactly: win, loss, save, hold.
 DECISIONS = (("W", "승"), ("L", "패"), ("SV", "세"), ("HLD", "홀"))
 
-# Rate metrics of a pitcher's season line, in output order.
-PITCHING_METRICS = (
-    "WPCT", "IP", "WHIP", "AVG", "BABIP", "P/G", "P/IP", "K/9", "BB/9", "K/BB",
-    "OBP", "SLG", "OPS",
-)
-
 
 # ---------------------------------------------------------------- builders
 
@@ -135,19 +131,16 @@ def pitcher_season_lines(seasons: DataFrame, games: DataFrame, teams: DataFrame)
                   .withColumn("is_regulated",
                               F.when(F.col("team_G") <= F.col("IP"), F.lit("Y")).otherwise(F.lit("N")))
                   .drop("team_G"))
-    ident = F.concat_ws("_", "player_id", "year", "data_type").alias("id")
     front = [c for c in order if c != "data_type"]
-    return lines.select(ident, *[q(c) for c in front], "is_regulated", "data_type")
+    return with_id_first(lines.select(*[q(c) for c in front], "is_regulated", "data_type"),
+                         "player_id", "year", "data_type")
 
 
 def pitcher_appearance_documents(games: DataFrame) -> DataFrame:
     """Every appearance as a ``daily`` document, ``IP`` rounded to 3 places."""
-    out = (games.withColumnRenamed("id", "player_id")
-                .withColumn("IP_rounded", F.round("IP", 3)).drop("IP")
-                .withColumnRenamed("IP_rounded", "IP")
-                .withColumns({"year": F.year("date"), "data_type": F.lit("daily")}))
-    ident = F.concat_ws("_", "player_id", "date", "data_type").alias("id")
-    return out.select(ident, *[q(c) for c in out.columns])
+    out = (round_innings(games.withColumnRenamed("id", "player_id"), "IP", to_end=True)
+           .withColumns({"year": F.year("date"), "data_type": F.lit("daily")}))
+    return with_id_first(out, "player_id", "date", "data_type")
 
 
 def qualified_pitcher_list(lines: DataFrame, teams: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.functions import with_id_last
 from scorebook.sources import read_table
 
 DISCIPLINES = ("batter", "pitcher", "fielder", "runner")
@@ -13,7 +14,7 @@ DISCIPLINES = ("batter", "pitcher", "fielder", "runner")
 def team_season_documents(teams: DataFrame) -> DataFrame:
     """Team rows tagged with their discipline as ``data_type``; text untouched."""
     out = teams.withColumn("data_type", F.col("discipline"))
-    return out.withColumn("id", F.concat_ws("_", "team_name", "year", "data_type"))
+    return with_id_last(out, "team_name", "year", "data_type")
 
 
 def team_slice(teams: DataFrame, discipline: str) -> DataFrame:
