@@ -105,7 +105,6 @@ def qualify_batters(season: DataFrame, teams: DataFrame) -> DataFrame:
                   .drop("team_G"))
 
 
-
 def batter_season_lines(basic, detail, games, teams) -> DataFrame:
     """Season line of every batter-season record.
 

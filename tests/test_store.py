@@ -140,3 +140,18 @@ def test_day_numbers_read_back_as_dates(spark, scratch):
 def test_missing_slice_reads_as_empty(spark, scratch):
     docs = _docs(spark, [_row(1, 1, 1, 0.5, 10)])
     assert read_slice_or_empty(spark, scratch, "batter", "daily", docs.schema).count() == 0
+
+
+def test_one_changed_season_rewrites_only_that_year(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from scorebook.plans.batting import batter_daily
+    docs = batter_daily(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    publish(spark, docs, scratch, "batter", "daily")
+    others = {f: os.path.getmtime(f) for f in _files(scratch) if "year=2020" not in f}
+    changed = docs.withColumn("H", F.when(F.col("year") == 2020, F.col("H") + 1).otherwise(F.col("H")))
+    report = publish(spark, changed, scratch, "batter", "daily")
+    assert report.years_rewritten == 1 and report.rows_new == 0 and report.rows_changed > 0
+    assert {f: os.path.getmtime(f) for f in _files(scratch) if "year=2020" not in f} == others
+    stored = read_slice(spark, scratch, "batter", "daily")
+    assert stored.count() == docs.select("year", "id").distinct().count()
