@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,26 +38,38 @@ def job_session(app_name: str) -> SparkSession:
 
 
 def run_slices(spark: SparkSession, root: str, target: str, slices, input_names,
-               only=None) -> list[PublishReport]:
-    """Build and publish each slice in turn; errors propagate.
+               only=None, parallel: int = 4) -> list[PublishReport]:
+    """Build and publish each slice; reports come back in slice order.
 
     Every input is read and its columns checked before anything is written.
     ``only`` limits the run to the named ``container/data_type`` slices.
-    A rerun after a stop skips nothing explicitly: slices already stored
-    compare equal and write nothing, and a slice cut short is completed.
+    Slices are independent, so up to ``parallel`` of them are published at
+    once as concurrent Spark jobs; small slices then overlap with large
+    ones instead of waiting behind them.  The first error cancels slices
+    not yet started and propagates.  A rerun after a stop needs no
+    bookkeeping: slices already stored compare equal and write nothing, and
+    a slice cut short is completed.
     """
     inputs = Inputs(spark, root, input_names)
-    reports = []
+    todo = [s for s in slices
+            if only is None or f"{s.container}/{s.data_type}" in only]
+
+    def one(s: Slice) -> PublishReport:
+        report = publish(spark, s.build(inputs), target, s.container, s.data_type)
+        log.info("published %s/%s: %s", s.container, s.data_type, report)
+        return report
+
     try:
-        for s in slices:
-            if only is not None and f"{s.container}/{s.data_type}" not in only:
-                continue
-            report = publish(spark, s.build(inputs), target, s.container, s.data_type)
-            log.info("published %s/%s: %s", s.container, s.data_type, report)
-            reports.append(report)
+        if parallel <= 1:
+            return [one(s) for s in todo]
+        pool = ThreadPoolExecutor(max_workers=parallel, thread_name_prefix="publish")
+        try:
+            futures = [pool.submit(one, s) for s in todo]
+            return [f.result() for f in futures]
+        finally:
+            pool.shutdown(wait=True, cancel_futures=True)
     finally:
         inputs.release()
-    return reports
 
 
 def stored_summary(spark: SparkSession, target: str, slices) -> DataFrame:

@@ -6,6 +6,7 @@ names the query that builds it and how to build it from the input tables.
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 from typing import Callable
 
@@ -38,15 +39,17 @@ class Inputs:
         self.persist = persist
         self.tables = {n: read_table(spark, root, n) for n in names}
         self._cached: dict[str, DataFrame] = {}
+        self._lock = threading.Lock()
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 
     def kept(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
-        if name not in self._cached:
-            df = make()
-            self._cached[name] = df.persist() if self.persist else df
-        return self._cached[name]
+        with self._lock:
+            if name not in self._cached:
+                df = make()
+                self._cached[name] = df.persist() if self.persist else df
+            return self._cached[name]
 
     def release(self) -> None:
         for df in self._cached.values():
