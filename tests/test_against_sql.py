@@ -40,3 +40,18 @@ def test_matches_sql(spark, scale, name):
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     df = BUILDERS[name](spark, root)
     assert_same(df, duck(root), TABLES[name])
+
+
+@pytest.mark.parametrize("name", ["batter_yearly", "pitcher_yearly", "late_rows_affected_seasons",
+                                  "batter_daily", "fielder_yearly", "runner_yearly"])
+def test_matches_sql_with_ansi_on_in_another_time_zone(spark, name):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    old = {k: spark.conf.get(k) for k in ("spark.sql.ansi.enabled", "spark.sql.session.timeZone")}
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = BUILDERS[name](spark, root)
+        assert_same(df, duck(root), TABLES[name])
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)

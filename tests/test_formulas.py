@@ -1,5 +1,7 @@
 """Worked examples and edge cases of the season metrics, on rows built here."""
 
+# Players, teams and games here are made up for the tests.
+
 from datetime import date, datetime
 
 import pytest

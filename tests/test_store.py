@@ -1,5 +1,7 @@
 """The keyed, year-partitioned store: first load, upsert, reruns and reads."""
 
+# Players, teams and games here are made up for the tests.
+
 import glob
 import os
 from datetime import date, datetime
