@@ -117,7 +117,7 @@ def read_slice_or_empty(spark: SparkSession, target: str, container: str, data_t
     ])
 
 
-def one_per_key(df: DataFrame, lead=("ingested_at",)) -> DataFrame:
+def one_per_key(df: DataFrame, lead=("ingested_at",), keys=KEY) -> DataFrame:
     """One row per ``(year, id)`` plus ``colliding``, true when the key's rows differ.
 
     The survivor sorts last by ``lead`` then by the other columns in order,
@@ -126,20 +126,21 @@ def one_per_key(df: DataFrame, lead=("ingested_at",)) -> DataFrame:
     every map task before the shuffle.
     """
     lead = [c for c in lead if c in df.columns]
-    rest = [c for c in df.columns if c not in KEY and c not in lead]
+    keys = tuple(keys)
+    rest = [c for c in df.columns if c not in keys and c not in lead]
     order = lead + rest
     packed = F.struct(*[_q(c).alias(f"c{i}") for i, c in enumerate(order)])
-    agg = df.groupBy(*[_q(k) for k in KEY]).agg(
+    agg = df.groupBy(*[_q(k) for k in keys]).agg(
         F.max(packed).alias("last"), F.min(packed).alias("first"))
     return agg.select(
-        *[_q(c) if c in KEY else F.col("last").getField(f"c{order.index(c)}").alias(c)
+        *[_q(c) if c in keys else F.col("last").getField(f"c{order.index(c)}").alias(c)
           for c in df.columns],
         (F.col("last") != F.col("first")).alias("colliding"),
     )
 
 
 def change_set(incoming: DataFrame, stored: DataFrame | None, null_safe: bool = True,
-               ignore=(), keep_unchanged: bool = False) -> DataFrame:
+               ignore=(), keep_unchanged: bool = False, keys=KEY) -> DataFrame:
     """Incoming rows (one per key) that are new or differ from the stored row.
 
     Adds ``change_kind``: ``new`` or ``changed``.  Columns in ``ignore`` are
@@ -147,12 +148,13 @@ def change_set(incoming: DataFrame, stored: DataFrame | None, null_safe: bool =
     returned, unchanged ones with a NULL ``change_kind``.  With
     ``null_safe=False`` a change to or from NULL alone is not seen.
     """
-    cols = [c for c in incoming.columns if c not in KEY and c not in ignore]
+    keys = tuple(keys)
+    cols = [c for c in incoming.columns if c not in keys and c not in ignore]
     if stored is None:
         return incoming.withColumn("change_kind", F.lit("new"))
     present = set(stored.columns)
     old = stored.select(
-        *[_q(k) for k in KEY],
+        *[_q(k) for k in keys],
         F.lit(True).alias("__stored"),
         *[_q(c).alias(f"__old_{i}") for i, c in enumerate(cols) if c in present],
     )
@@ -166,7 +168,7 @@ def change_set(incoming: DataFrame, stored: DataFrame | None, null_safe: bool =
         elif null_safe:
             diffs.append(new_c.isNotNull())
     differs = reduce(lambda a, b: a | b, diffs) if diffs else F.lit(False)
-    joined = incoming.join(old, list(KEY), "left")
+    joined = incoming.join(old, list(keys), "left")
     kind = (F.when(F.col("__stored").isNull(), F.lit("new"))
              .when(differs, F.lit("changed")))
     out = joined.withColumn("change_kind", kind)
@@ -176,10 +178,13 @@ def change_set(incoming: DataFrame, stored: DataFrame | None, null_safe: bool =
 
 
 def pending_changes(spark: SparkSession, df: DataFrame, target: str, container: str,
-                    data_type: str, lead=("ingested_at",), null_safe: bool = True) -> DataFrame:
+                    data_type: str, lead=("ingested_at",), null_safe: bool = True,
+                    extra_keys=()) -> DataFrame:
     """The rows a publish of ``df`` would write, with ``change_kind``; nothing is written."""
-    incoming = one_per_key(df, lead).drop("colliding")
-    return change_set(incoming, read_slice(spark, target, container, data_type), null_safe)
+    keys = KEY + tuple(extra_keys)
+    incoming = one_per_key(df, lead, keys).drop("colliding")
+    return change_set(incoming, read_slice(spark, target, container, data_type), null_safe,
+                      keys=keys)
 
 
 def _null_key_guard(df: DataFrame, what: str) -> DataFrame:
@@ -216,24 +221,29 @@ def _warn_collisions(n: int, container: str, data_type: str) -> None:
 
 
 def publish(spark: SparkSession, df: DataFrame, target: str, container: str, data_type: str,
-            lead=("ingested_at",), null_safe: bool = True) -> PublishReport:
+            lead=("ingested_at",), null_safe: bool = True, extra_keys=()) -> PublishReport:
     """Write the new and changed documents of ``df`` into one slice.
 
     Returns the counts of new and changed rows, years rewritten and keys held
     by several different rows.  Empty input, or input equal to what is
     stored, writes nothing.
 
+    ``extra_keys`` widens the stored key beyond ``(year, id)``, for example
+    with a game number or a position, so that rows sharing a document id are
+    all kept instead of one surviving.
+
     Into an empty slice every row is new, so the rows are written in one job
     that also counts them and fails before committing on a NULL key.
     Otherwise the change set is staged and counted first, then only the
     touched years are rewritten.
     """
-    for k in KEY:
+    keys = KEY + tuple(extra_keys)
+    for k in keys:
         if k not in df.columns:
             raise ValueError(f"documents for {container}/{data_type} need a {k!r} column")
     what = f"{container}/{data_type}"
     path = ensure_slice(spark, target, container, data_type)
-    keyed = one_per_key(df, lead)
+    keyed = one_per_key(df, lead, keys)
     stored = read_slice(spark, target, container, data_type)
 
     if stored is None:
@@ -249,7 +259,8 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
         _warn_collisions(m["colliding"], container, data_type)
         return PublishReport(container, data_type, m["rows"], 0, len(m["years"]), m["colliding"])
 
-    marked = change_set(keyed, stored, null_safe, ignore=("colliding",), keep_unchanged=True)
+    marked = change_set(keyed, stored, null_safe, ignore=("colliding",), keep_unchanged=True,
+                        keys=keys)
     staging = fresh_dir(spark, f"staging-{container}-{data_type}")
     try:
         # One job stages the change set together with the keys held by
@@ -273,7 +284,7 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
         fresh = (marked_rows.where(F.col("change_kind").isNotNull())
                             .drop("colliding", "change_kind"))
         kept = (stored.where(F.col("year").isin(years))
-                      .join(fresh.select(*[_q(k) for k in KEY]), list(KEY), "left_anti"))
+                      .join(fresh.select(*[_q(k) for k in keys]), list(keys), "left_anti"))
         merged = kept.unionByName(fresh, allowMissingColumns=True)
         merged = merged.select(*[_q(c) for c in fresh.columns],
                                *[_q(c) for c in merged.columns if c not in fresh.columns])

@@ -157,3 +157,14 @@ def test_one_changed_season_rewrites_only_that_year(spark, scratch):
     assert {f: os.path.getmtime(f) for f in _files(scratch) if "year=2020" not in f} == others
     stored = read_slice(spark, scratch, "batter", "daily")
     assert stored.count() == docs.select("year", "id").distinct().count()
+
+
+def test_extra_keys_keep_rows_that_share_a_document_id(spark, scratch):
+    from pyspark.sql import functions as F
+    rows = [_row(1, 1, 1, 0.25, 10), _row(1, 1, 2, 0.5, 12)]
+    docs = _docs(spark, rows).withColumn("game", F.hour("ingested_at"))
+    report = publish(spark, docs, scratch, "batter", "daily", extra_keys=("game",))
+    assert (report.rows_new, report.colliding_keys) == (2, 0)
+    again = publish(spark, docs, scratch, "batter", "daily", extra_keys=("game",))
+    assert again.rows_written == 0
+    assert read_slice(spark, scratch, "batter", "daily").count() == 2
