@@ -1,7 +1,7 @@
 """DataFrame operators with no baseball in them."""
 
-from scorebook.operators.dedup import keep_last_per_key, key_collisions
+from scorebook.operators.dedup import keep_last_per_key, key_collisions, last_per_key
 from scorebook.operators.latest import last_by
 from scorebook.operators.sketches import approx_distinct, approx_quantiles
 
-__all__ = ["keep_last_per_key", "key_collisions", "last_by", "approx_distinct", "approx_quantiles"]
+__all__ = ["keep_last_per_key", "key_collisions", "last_per_key", "last_by", "approx_distinct", "approx_quantiles"]

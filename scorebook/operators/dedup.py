@@ -17,26 +17,32 @@ def _q(c: str) -> str:
     return f"`{c}`"
 
 
-def keep_last_per_key(df: DataFrame, keys, lead=()) -> DataFrame:
-    """One row per ``keys``: the one that sorts last by ``lead`` then the rest.
-
-    Implemented as ``max`` over a struct in a grouped aggregate, so each map
-    task pre-reduces its rows before the shuffle and a key held by millions
-    of rows never meets in one task.
+def last_per_key(df: DataFrame, keys, lead=()) -> DataFrame:
+    """One row per ``keys`` plus ``colliding``, true when the key's rows differ.
+
+    The survivor sorts last by ``lead`` then by every other column in order.
+    A key whose smallest and largest rows differ is held by several
+    different rows.  Both come from ``max`` and ``min`` over a struct in one
+    grouped aggregate, so each map task pre-reduces its rows before the
+    shuffle and a key held by millions of rows never meets in one task.
     """
-    keys = list(keys)
+    keys = tuple(keys)
     lead = [c for c in lead if c in df.columns]
     rest = [c for c in df.columns if c not in keys and c not in lead]
     order = lead + rest
-    if not order:
-        return df.dropDuplicates(keys)
     packed = F.struct(*[F.col(_q(c)).alias(f"c{i}") for i, c in enumerate(order)])
-    agg = df.groupBy(*[F.col(_q(k)) for k in keys]).agg(F.max(packed).alias("row"))
-    out = agg.select(
-        *[F.col(_q(k)) for k in keys],
-        *[F.col("row").getField(f"c{i}").alias(c) for i, c in enumerate(order)],
+    agg = df.groupBy(*[F.col(_q(k)) for k in keys]).agg(
+        F.max(packed).alias("last"), F.min(packed).alias("first"))
+    return agg.select(
+        *[F.col(_q(c)) if c in keys else F.col("last").getField(f"c{order.index(c)}").alias(c)
+          for c in df.columns],
+        (F.col("last") != F.col("first")).alias("colliding"),
     )
-    return out.select(*[F.col(_q(c)) for c in df.columns])
+
+
+def keep_last_per_key(df: DataFrame, keys, lead=()) -> DataFrame:
+    """One row per ``keys``: the one that sorts last by ``lead`` then the rest."""
+    return last_per_key(df, keys, lead).drop("colliding")
 
 
 def key_collisions(df: DataFrame, keys) -> DataFrame:

@@ -38,6 +38,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scorebook.operators.dedup import last_per_key
 from scorebook.store.workspace import fresh_dir, has_files, make_dirs, remove_own
 
 log = logging.getLogger(__name__)
@@ -118,25 +119,12 @@ def read_slice_or_empty(spark: SparkSession, target: str, container: str, data_t
 
 
 def one_per_key(df: DataFrame, lead=("ingested_at",), keys=KEY) -> DataFrame:
-    """One row per ``(year, id)`` plus ``colliding``, true when the key's rows differ.
+    """One row per stored key plus ``colliding``, true when the key's rows differ.
 
-    The survivor sorts last by ``lead`` then by the other columns in order,
-    NULL lowest.  A key whose smallest and largest rows differ is held by
-    several different rows.  One grouped aggregate does both, pre-reduced in
-    every map task before the shuffle.
+    The survivor sorts last by ``lead`` then by the other columns in output
+    order, NULL lowest, text by code point.
     """
-    lead = [c for c in lead if c in df.columns]
-    keys = tuple(keys)
-    rest = [c for c in df.columns if c not in keys and c not in lead]
-    order = lead + rest
-    packed = F.struct(*[_q(c).alias(f"c{i}") for i, c in enumerate(order)])
-    agg = df.groupBy(*[_q(k) for k in keys]).agg(
-        F.max(packed).alias("last"), F.min(packed).alias("first"))
-    return agg.select(
-        *[_q(c) if c in keys else F.col("last").getField(f"c{order.index(c)}").alias(c)
-          for c in df.columns],
-        (F.col("last") != F.col("first")).alias("colliding"),
-    )
+    return last_per_key(df, keys, lead)
 
 
 def change_set(incoming: DataFrame, stored: DataFrame | None, null_safe: bool = True,
