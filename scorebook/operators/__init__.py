@@ -2,6 +2,6 @@
 
 from scorebook.operators.dedup import keep_last_per_key, key_collisions, last_per_key
 from scorebook.operators.latest import last_by
-from scorebook.operators.sketches import approx_distinct, approx_quantiles
+from scorebook.operators.sketches import approx_distinct, approx_distinct_by, approx_quantiles
 
-__all__ = ["keep_last_per_key", "key_collisions", "last_per_key", "last_by", "approx_distinct", "approx_quantiles"]
+__all__ = ["keep_last_per_key", "key_collisions", "last_per_key", "last_by", "approx_distinct", "approx_distinct_by", "approx_quantiles"]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions import BATTER_SPLIT_RULES, classify, rounded_ratio, total, with_id_first
-from scorebook.operators import approx_distinct, approx_quantiles, last_by
+from scorebook.operators import approx_distinct_by, approx_quantiles, last_by
 from scorebook.plans.common import (
     handedness,
     player_positions,
@@ -233,11 +233,14 @@ def late_rows_affected_seasons(spark: SparkSession, root: str) -> DataFrame:
     return late_row_changes(_games(spark, root), LATE_ROW_CUTOFF)
 
 
-def season_players(games: DataFrame, lg_k: int = 16) -> DataFrame:
-    """Per season: estimated distinct batters and exact game rows."""
-    return (with_season(games).groupBy("year")
-            .agg(approx_distinct("id", lg_k).alias("players"),
-                 F.count(F.lit(1)).alias("game_rows")))
+def season_players(games: DataFrame, lg_k: int = 12, buckets: int = 64) -> DataFrame:
+    """Per season: estimated distinct batters and exact game rows.
+
+    A season holds a large share of all game lines, so the distinct count
+    is split into hash buckets of players (see ``approx_distinct_by``).
+    """
+    return approx_distinct_by(with_season(games), ["year"], "id", "players", lg_k, buckets,
+                              extra=[F.count(F.lit(1)).alias("game_rows")])
 
 
 def approx_season_players(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from scorebook.functions import (
     total,
     with_id_first,
 )
-from scorebook.operators import approx_distinct, last_by
+from scorebook.operators import approx_distinct_by, last_by
 from scorebook.plans.common import (
     count_equal,
     handedness,
@@ -151,10 +151,10 @@ def qualified_pitcher_list(lines: DataFrame, teams: DataFrame) -> DataFrame:
                  .select("player_id", "year", "name", "team", "IP", "ERA", "team_G"))
 
 
-def batters_faced(matchups: DataFrame, lg_k: int = 12) -> DataFrame:
+def batters_faced(matchups: DataFrame, lg_k: int = 12, buckets: int = 8) -> DataFrame:
     """Per ``(pitcher_id, year)``: estimated distinct batters faced."""
-    return (matchups.groupBy("pitcher_id", "year")
-                    .agg(approx_distinct("batter_id", lg_k).alias("batters_faced")))
+    return approx_distinct_by(matchups, ["pitcher_id", "year"], "batter_id", "batters_faced",
+                              lg_k, buckets)
 
 
 # ---------------------------------------------------------- named tables
