@@ -285,14 +285,24 @@ SELECT batter_id, batter, batter_team, year, 'player_batter' AS data_type,
 FROM (SELECT DISTINCT batter_id, batter, batter_team, year FROM matchups)
 """
 
-ROSTER_IDS = "SELECT DISTINCT id FROM roster"
-
-ROSTER_GAMES = """
-SELECT * FROM batter_games
-WHERE date >= DATE '2025-01-01' AND date < DATE '2026-01-01'
-  AND id IN (SELECT id FROM roster)
+def _collisions(name: str, slice_sql: str) -> str:
+    return f"""
+SELECT '{name}' AS slice, year, id, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS distinct_rows
+FROM (SELECT *, count(*) AS copies FROM ({slice_sql}) GROUP BY ALL)
+GROUP BY year, id HAVING count(*) > 1
 """
 
+
+DOCUMENT_ID_COLLISIONS = "UNION ALL".join(_collisions(n, q) for n, q in (
+    ("fielder_yearly", FIELDER_YEARLY), ("runner_yearly", RUNNER_YEARLY),
+    ("team_documents", TEAM_DOCUMENTS), ("batter_yearly", BATTER_YEARLY),
+    ("batter_daily", BATTER_DAILY), ("batter_situation", BATTER_SITUATION),
+    ("pitcher_yearly", PITCHER_YEARLY), ("pitcher_daily", PITCHER_DAILY),
+    ("pitcher_situation", PITCHER_SITUATION), ("batter_profile", BATTER_PROFILE),
+    ("pitcher_profile", PITCHER_PROFILE), ("matchup_documents", MATCHUP_DOCUMENTS),
+    ("matchup_pitchers", MATCHUP_PITCHERS), ("matchup_batters", MATCHUP_BATTERS),
+))
+
 # Every table above, by the name it is published and registered under.
 TABLES: dict[str, str] = {
     "batting_totals": BATTING_TOTALS,
@@ -324,6 +334,5 @@ TABLES: dict[str, str] = {
     "matchup_documents": MATCHUP_DOCUMENTS,
     "matchup_pitchers": MATCHUP_PITCHERS,
     "matchup_batters": MATCHUP_BATTERS,
-    "roster_ids": ROSTER_IDS,
-    "roster_games": ROSTER_GAMES,
+    "document_id_collisions": DOCUMENT_ID_COLLISIONS,
 }

@@ -4,11 +4,14 @@ import os
 
 import pytest
 
-from scorebook.plans import batting, fielding, matchups, pitching, teams
-from scorebook.plans.duckdb_sql import TABLES
+from scorebook.plans import batting, collisions, fielding, matchups, pitching, teams
+from scorebook.plans.duckdb_sql import TABLES as PLAN_SQL
 from scorebook.sources import roster
+from scorebook.sources.roster_sql import TABLES as ROSTER_SQL
 from tests.compare import assert_same, duck
 
+TABLES = {**PLAN_SQL, **ROSTER_SQL}
+
 BUILDERS = {
     **{n: getattr(batting, n) for n in (
         "batting_totals", "batter_last_average", "batter_season_assembly", "batter_yearly",
@@ -25,6 +28,7 @@ BUILDERS = {
     "matchup_documents": matchups.matchup_documents,
     "matchup_pitchers": matchups.matchup_pitchers,
     "matchup_batters": matchups.matchup_batters,
+    "document_id_collisions": collisions.document_id_collisions,
     "roster_ids": roster.roster_ids,
     "roster_games": roster.roster_games,
 }
