@@ -303,6 +303,11 @@ DOCUMENT_ID_COLLISIONS = "UNION ALL".join(_collisions(n, q) for n, q in (
     ("matchup_pitchers", MATCHUP_PITCHERS), ("matchup_batters", MATCHUP_BATTERS),
 ))
 
+BATTER_CURRENT_SEASON = f"""
+SELECT * FROM ({BATTER_YEARLY})
+WHERE year = 2025 AND player_id IN (SELECT id FROM roster)
+"""
+
 # Every table above, by the name it is published and registered under.
 TABLES: dict[str, str] = {
     "batting_totals": BATTING_TOTALS,
@@ -335,4 +340,5 @@ TABLES: dict[str, str] = {
     "matchup_pitchers": MATCHUP_PITCHERS,
     "matchup_batters": MATCHUP_BATTERS,
     "document_id_collisions": DOCUMENT_ID_COLLISIONS,
+    "batter_current_season": BATTER_CURRENT_SEASON,
 }
