@@ -13,15 +13,15 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.jobs.runner import job_session, run_slices, stored_summary
+from scorebook.jobs.runner import job_session, parse_args, run_slices, stored_summary
 from scorebook.jobs.slices import MATCHUP_INPUTS, MATCHUP_SLICES
 from scorebook.store.published import PublishReport
 from scorebook.store.workspace import fresh_dir
 
 
-def run_matchup_job(spark: SparkSession, root: str, target: str) -> list[PublishReport]:
+def run_matchup_job(spark: SparkSession, root: str, target: str, only=None) -> list[PublishReport]:
     """Publish the matchup slices of the data under ``root`` into ``target``."""
-    return run_slices(spark, root, target, MATCHUP_SLICES, MATCHUP_INPUTS)
+    return run_slices(spark, root, target, MATCHUP_SLICES, MATCHUP_INPUTS, only)
 
 
 def matchup_job(spark: SparkSession, root: str) -> DataFrame:
@@ -42,13 +42,10 @@ def matchup_job_rerun(spark: SparkSession, root: str) -> DataFrame:
 
 
 def main(argv=None) -> int:
-    args = list(sys.argv[1:] if argv is None else argv)
-    if len(args) != 2:
-        print("usage: scorebook.jobs.matchup DATA_ROOT TARGET", file=sys.stderr)
-        return 2
-    spark = job_session("scorebook-matchups")
+    args = parse_args("scorebook.jobs.matchup", argv)
+    spark = job_session("scorebook-jobs-matchup")
     try:
-        for report in run_matchup_job(spark, args[0], args[1]):
+        for report in run_matchup_job(spark, args.data_root, args.target, only=args.only):
             print(report)
     finally:
         spark.stop()

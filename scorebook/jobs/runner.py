@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import argparse
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -15,6 +16,16 @@ from scorebook.store.published import PublishReport, publish, read_slice
 log = logging.getLogger(__name__)
 
 
+def parse_args(prog: str, argv=None) -> argparse.Namespace:
+    """Command-line arguments of a job: data root, target, optional slice names."""
+    parser = argparse.ArgumentParser(prog=prog, description="Build and publish the slices.")
+    parser.add_argument("data_root", help="folder holding the input tables")
+    parser.add_argument("target", help="root of the keyed, year-partitioned store")
+    parser.add_argument("--only", nargs="+", metavar="CONTAINER/DATA_TYPE",
+                        help="publish only these slices")
+    return parser.parse_args(argv)
+
+
 def job_session(app_name: str) -> SparkSession:
     """The session of a command-line run, with settings the jobs benefit from.
 

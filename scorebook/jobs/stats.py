@@ -17,7 +17,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.jobs.runner import job_session, run_slices, stored_summary
+from scorebook.jobs.runner import job_session, parse_args, run_slices, stored_summary
 from scorebook.jobs.slices import STATS_INPUTS, STATS_SLICES
 from scorebook.store.published import PublishReport
 from scorebook.store.workspace import fresh_dir
@@ -36,13 +36,10 @@ def stats_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def main(argv=None) -> int:
-    args = list(sys.argv[1:] if argv is None else argv)
-    if len(args) != 2:
-        print("usage: scorebook.jobs.stats DATA_ROOT TARGET", file=sys.stderr)
-        return 2
-    spark = job_session("scorebook-stats")
+    args = parse_args("scorebook.jobs.stats", argv)
+    spark = job_session("scorebook-jobs-stats")
     try:
-        for report in run_stats_job(spark, args[0], args[1]):
+        for report in run_stats_job(spark, args.data_root, args.target, only=args.only):
             print(report)
     finally:
         spark.stop()

@@ -11,22 +11,35 @@ row is dropped for arriving late.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from scorebook.plans.batting import batter_game_documents
 from scorebook.plans.pitching import pitcher_appearance_documents
 from scorebook.streaming.source import read_landing
 
 
+def start_documents_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
+                           build, every: str | None = None,
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start turning landed game lines into documents appended to ``sink``.
+
+    With ``every`` (such as ``"1 minute"``) the query keeps running and
+    picks up new files at that interval; without it, it processes what has
+    landed so far and stops.
+    """
+    stream = build(read_landing(spark, landing, max_files_per_trigger=max_files_per_trigger))
+    writer = (stream.writeStream.format("parquet")
+                    .option("checkpointLocation", checkpoint)
+                    .outputMode("append"))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start(sink)
+
+
 def run_documents_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
                          build, max_files_per_trigger: int | None = None) -> None:
     """Process everything landed so far, then stop (``availableNow``)."""
-    stream = build(read_landing(spark, landing, max_files_per_trigger=max_files_per_trigger))
-    query = (stream.writeStream.format("parquet")
-                   .option("checkpointLocation", checkpoint)
-                   .outputMode("append")
-                   .trigger(availableNow=True)
-                   .start(sink))
-    query.awaitTermination()
+    start_documents_stream(spark, landing, sink, checkpoint, build,
+                           max_files_per_trigger=max_files_per_trigger).awaitTermination()
 
 
 def run_batter_daily_stream(spark, landing, sink, checkpoint, max_files_per_trigger=None):

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from scorebook.plans.batting import season_batting_totals
 from scorebook.plans.pitching import season_pitching_totals
@@ -30,16 +31,27 @@ def _write_batch(changelog: str):
     return write
 
 
+def start_totals_stream(spark: SparkSession, landing: str, changelog: str, checkpoint: str,
+                        aggregate, every: str | None = None,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start folding landed game lines into the totals.
+
+    With ``every`` the query keeps running at that interval; without it, it
+    folds in what has landed so far and stops.
+    """
+    totals = aggregate(read_landing(spark, landing, max_files_per_trigger=max_files_per_trigger))
+    writer = (totals.writeStream.outputMode("update")
+                    .option("checkpointLocation", checkpoint)
+                    .foreachBatch(_write_batch(changelog)))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def run_totals_stream(spark: SparkSession, landing: str, changelog: str, checkpoint: str,
                       aggregate, max_files_per_trigger: int | None = None) -> None:
     """Fold everything landed so far into the totals, then stop."""
-    totals = aggregate(read_landing(spark, landing, max_files_per_trigger=max_files_per_trigger))
-    query = (totals.writeStream.outputMode("update")
-                   .option("checkpointLocation", checkpoint)
-                   .foreachBatch(_write_batch(changelog))
-                   .trigger(availableNow=True)
-                   .start())
-    query.awaitTermination()
+    start_totals_stream(spark, landing, changelog, checkpoint, aggregate,
+                        max_files_per_trigger=max_files_per_trigger).awaitTermination()
 
 
 def run_batting_totals_stream(spark, landing, changelog, checkpoint, max_files_per_trigger=None):
