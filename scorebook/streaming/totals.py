@@ -5,10 +5,12 @@ state store, with no watermark: a game line that arrives a season late still
 updates its season.  State grows with the number of player-seasons, not with
 game lines.
 
-Each micro-batch emits the totals it changed (update mode).  They are written
-to a change log, one folder per batch id that is overwritten if the batch is
-replayed after a failure, so replays never double anything.  The current
-totals are, for each key, the row of the latest batch that touched it.
+Each micro-batch emits the totals it changed (update mode).  They are
+appended to a change log under a folder per batch id; nothing is ever
+deleted or overwritten.  A batch replayed after a failure appends the same
+rows again, and since the current totals are, for each key, the row of the
+latest batch that touched it, identical copies collapse and replays never
+double anything.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from scorebook.operators import keep_last_per_key
 from scorebook.plans.batting import season_batting_totals
 from scorebook.plans.pitching import season_pitching_totals
 from scorebook.streaming.source import read_landing
@@ -26,8 +29,7 @@ KEYS = ("id", "year")
 
 def _write_batch(changelog: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.write.mode("overwrite")
-              .parquet(f"{changelog.rstrip('/')}/batch_id={batch_id}"))
+        batch.write.mode("append").parquet(f"{changelog.rstrip('/')}/batch_id={batch_id}")
     return write
 
 
@@ -70,5 +72,5 @@ def current_totals(spark: SparkSession, changelog: str) -> DataFrame:
     """For each key, the totals of the latest batch that changed it."""
     log = spark.read.parquet(changelog)
     cols = [c for c in log.columns if c != "batch_id"]
-    latest = log.groupBy(*KEYS).agg(F.max("batch_id").alias("batch_id"))
-    return log.join(latest, [*KEYS, "batch_id"], "left_semi").select(*[F.col(f"`{c}`") for c in cols])
+    latest = keep_last_per_key(log, KEYS, lead=("batch_id",))
+    return latest.select(*[F.col(f"`{c}`") for c in cols])

@@ -64,3 +64,16 @@ def test_pitching_totals_stream_equals_batch(spark, scratch):
     out = _land_and_run(spark, scratch, games, run_pitching_totals_stream)
     want = season_pitching_totals(games)
     assert rows_of_spark(current_totals(spark, out).select(*want.columns)) == rows_of_spark(want)
+
+
+def test_replayed_batch_does_not_double_totals(spark, scratch):
+    from scorebook.streaming.totals import _write_batch
+    changelog = os.path.join(scratch, "changelog")
+    write = _write_batch(changelog)
+    schema = "id bigint, year int, G bigint, H bigint"
+    write(spark.createDataFrame([(1, 2025, 3, 2), (2, 2025, 1, 0)], schema), 0)
+    later = spark.createDataFrame([(1, 2025, 4, 3)], schema)
+    write(later, 1)
+    write(later, 1)   # the same batch again, as after a failure before its commit
+    got = sorted(tuple(r) for r in current_totals(spark, changelog).collect())
+    assert got == [(1, 2025, 4, 3), (2, 2025, 1, 0)]
