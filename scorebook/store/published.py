@@ -255,7 +255,7 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
         # several different rows, so nothing is recomputed for the counts.
         staged = (_null_key_guard(marked, what)
                   .where(F.col("change_kind").isNotNull() | F.col("colliding")))
-        _raise_key_errors(lambda: staged.write.mode("overwrite").parquet(staging), what)
+        _raise_key_errors(lambda: staged.write.parquet(staging), what)
         marked_rows = spark.read.parquet(staging)
         summary = (marked_rows.groupBy("year", "change_kind")
                               .agg(F.count(F.lit(1)).alias("rows"),
