@@ -121,14 +121,15 @@ def batter_season_lines(basic, detail, games, teams) -> DataFrame:
     return with_id_first(lines, "player_id", "year", "data_type")
 
 
+def game_average(games: DataFrame) -> DataFrame:
+    """Add ``year`` and the single-game ``gameAVG = H / AB`` to 3 places (NULL without at-bats)."""
+    return games.withColumns({"year": F.year("date"), "gameAVG": rounded_ratio("H", "AB", 3)})
+
+
 def batter_game_documents(games: DataFrame) -> DataFrame:
     """Every game line as a ``daily`` document with its year and game average."""
     renamed = games.withColumnsRenamed({"id": "player_id", "doubles": "2B", "triples": "3B"})
-    out = renamed.withColumns({
-        "year": F.year("date"),
-        "gameAVG": rounded_ratio("H", "AB", 3),
-        "data_type": F.lit("daily"),
-    })
+    out = game_average(renamed).withColumn("data_type", F.lit("daily"))
     return with_id_first(out, "player_id", "date", "data_type")
 
 

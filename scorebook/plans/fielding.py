@@ -10,6 +10,20 @@ from scorebook.plans.common import player_positions as positions_of
 from scorebook.sources import read_table
 
 
+def fielding_metrics(df: DataFrame) -> DataFrame:
+    """Add ``FPCT`` (3 places) and ``CS_per`` (1 place); NULL inputs or zero divisors give NULL."""
+    return df.withColumns({
+        "FPCT": rounded_ratio(total("PO", "A"), total("PO", "A", "E"), 3),
+        "CS_per": rounded_ratio("CS", total("SB", "CS"), 1, scale=100),
+    })
+
+
+def running_metrics(df: DataFrame) -> DataFrame:
+    """Add ``SBA = SB + CS`` and ``SB_per = SB / SBA * 100`` to 1 place."""
+    df = df.withColumn("SBA", total("SB", "CS"))
+    return df.withColumn("SB_per", rounded_ratio("SB", "SBA", 1, scale=100))
+
+
 def fielding_documents(fielding: DataFrame) -> DataFrame:
     """Fielding rows with fielding and caught-stealing percentages.
 
@@ -18,12 +32,8 @@ def fielding_documents(fielding: DataFrame) -> DataFrame:
     zero-filled.  The id has no position, so a player's positions in one
     season share it.
     """
-    out = (round_innings(fielding.withColumnRenamed("id", "player_id"), "IP")
-                   .withColumns({
-                       "FPCT": rounded_ratio(total("PO", "A"), total("PO", "A", "E"), 3),
-                       "CS_per": rounded_ratio("CS", total("SB", "CS"), 1, scale=100),
-                       "data_type": F.lit("yearly"),
-                   }))
+    out = fielding_metrics(round_innings(fielding.withColumnRenamed("id", "player_id"), "IP"))
+    out = out.withColumn("data_type", F.lit("yearly"))
     return with_id_first(out, "player_id", "year", "data_type")
 
 
@@ -33,12 +43,8 @@ def running_documents(running: DataFrame) -> DataFrame:
     ``SBA = SB + CS``; ``SB_per = SB / SBA * 100`` to 1 place, NULL without
     attempts.
     """
-    out = (running.withColumnRenamed("id", "player_id")
-                  .withColumn("SBA", total("SB", "CS")))
-    out = out.withColumns({
-        "SB_per": rounded_ratio("SB", "SBA", 1, scale=100),
-        "data_type": F.lit("yearly"),
-    })
+    out = running_metrics(running.withColumnRenamed("id", "player_id"))
+    out = out.withColumn("data_type", F.lit("yearly"))
     return with_id_first(out, "player_id", "year", "data_type")
 
 

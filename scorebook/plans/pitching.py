@@ -76,7 +76,8 @@ def season_innings(games: DataFrame) -> DataFrame:
     return g.withColumn("IP", innings_from_outs("outs"))
 
 
-def _fill_zero(df: DataFrame, keep=("id", "year", "player_id")) -> DataFrame:
+def fill_zero(df: DataFrame, keep=("id", "year", "player_id")) -> DataFrame:
+    """Set NULL and NaN to 0 in every numeric column except the keys; text is untouched."""
     numeric = [f.name for f in df.schema.fields
                if f.name not in keep and f.dataType.typeName() in
                ("long", "integer", "double", "float", "short", "byte")]
@@ -111,6 +112,18 @@ def pitching_metrics(df: DataFrame) -> DataFrame:
     return df.withColumn("OPS", F.round(q("OBP") + q("SLG"), 3))
 
 
+def qualify_pitchers(season: DataFrame, teams: DataFrame) -> DataFrame:
+    """``is_regulated`` is ``Y`` when innings reach the team's games played, else ``N``.
+
+    A season whose team has no row is ``N``.
+    """
+    tg = team_games(teams, "pitcher")
+    return (season.join(tg, ["team", "year"], "left")
+                  .withColumn("is_regulated",
+                              F.when(F.col("team_G") <= F.col("IP"), F.lit("Y")).otherwise(F.lit("N")))
+                  .drop("team_G"))
+
+
 def pitcher_season_lines(seasons: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
     """Season line of every pitcher-season record.
 
@@ -122,15 +135,11 @@ def pitcher_season_lines(seasons: DataFrame, games: DataFrame, teams: DataFrame)
     """
     base = seasons.withColumnsRenamed({"doubles": "2B", "triples": "3B"})
     rollup = with_season(games).groupBy("id", "year").agg(_last_era(), *_totals_exprs())
-    lines = _fill_zero(base.join(rollup, ["id", "year"], "left"))
-    lines = _fill_zero(pitching_metrics(lines)).drop("outs")
+    lines = fill_zero(base.join(rollup, ["id", "year"], "left"))
+    lines = fill_zero(pitching_metrics(lines)).drop("outs")
     lines = lines.withColumnRenamed("id", "player_id").withColumn("data_type", F.lit("yearly"))
     order = lines.columns
-    tg = team_games(teams, "pitcher")
-    lines = (lines.join(tg, ["team", "year"], "left")
-                  .withColumn("is_regulated",
-                              F.when(F.col("team_G") <= F.col("IP"), F.lit("Y")).otherwise(F.lit("N")))
-                  .drop("team_G"))
+    lines = qualify_pitchers(lines, teams)
     front = [c for c in order if c != "data_type"]
     return with_id_first(lines.select(*[q(c) for c in front], "is_regulated", "data_type"),
                          "player_id", "year", "data_type")
