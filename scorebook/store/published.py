@@ -31,6 +31,7 @@ The store assumes one writer per slice at a time.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import asdict, dataclass
 from functools import reduce
 
@@ -235,7 +236,7 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
     stored = read_slice(spark, target, container, data_type)
 
     if stored is None:
-        seen = Observation(f"publish {what}")
+        seen = Observation(f"publish {what} {uuid.uuid4().hex}")
         rows = _null_key_guard(keyed, what).observe(
             seen,
             F.count(F.lit(1)).alias("rows"),
