@@ -6,11 +6,12 @@ import pytest
 
 from scorebook.plans import batting, collisions, current, fielding, matchups, pitching, teams
 from scorebook.plans.duckdb_sql import TABLES as PLAN_SQL
-from scorebook.sources import roster
+from scorebook.sources import audit, roster
+from scorebook.sources.audit_sql import TABLES as AUDIT_SQL
 from scorebook.sources.roster_sql import TABLES as ROSTER_SQL
 from tests.compare import assert_same, duck
 
-TABLES = {**PLAN_SQL, **ROSTER_SQL}
+TABLES = {**PLAN_SQL, **ROSTER_SQL, **AUDIT_SQL}
 
 BUILDERS = {
     **{n: getattr(batting, n) for n in (
@@ -30,6 +31,7 @@ BUILDERS = {
     "matchup_batters": matchups.matchup_batters,
     "document_id_collisions": collisions.document_id_collisions,
     "batter_current_season": current.batter_current_season,
+    "input_column_audit": audit.input_column_audit,
     "roster_ids": roster.roster_ids,
     "roster_games": roster.roster_games,
 }
