@@ -23,6 +23,8 @@ def parse_args(prog: str, argv=None) -> argparse.Namespace:
     parser.add_argument("target", help="root of the keyed, year-partitioned store")
     parser.add_argument("--only", nargs="+", metavar="CONTAINER/DATA_TYPE",
                         help="publish only these slices")
+    parser.add_argument("--by-month", action="store_true",
+                        help="store game documents with a month level below the year")
     return parser.parse_args(argv)
 
 
@@ -49,11 +51,14 @@ def job_session(app_name: str) -> SparkSession:
 
 
 def run_slices(spark: SparkSession, root: str, target: str, slices, input_names,
-               only=None, parallel: int = 4) -> list[PublishReport]:
+               only=None, parallel: int = 4, by_month: bool = False) -> list[PublishReport]:
     """Build and publish each slice; reports come back in slice order.
 
     Every input is read and its columns checked before anything is written.
     ``only`` limits the run to the named ``container/data_type`` slices.
+    With ``by_month`` the dated slices (game documents) are stored with a
+    month level below the year, so that a day's new games rewrite one month
+    rather than the whole season; a store keeps the layout it started with.
     Slices are independent, so up to ``parallel`` of them are published at
     once as concurrent Spark jobs; small slices then overlap with large
     ones instead of waiting behind them.  The first error cancels slices
@@ -66,7 +71,8 @@ def run_slices(spark: SparkSession, root: str, target: str, slices, input_names,
             if only is None or f"{s.container}/{s.data_type}" in only]
 
     def one(s: Slice) -> PublishReport:
-        report = publish(spark, s.build(inputs), target, s.container, s.data_type)
+        within = F.month("date") if by_month and s.dated else None
+        report = publish(spark, s.build(inputs), target, s.container, s.data_type, within=within)
         log.info("published %s/%s: %s", s.container, s.data_type, report)
         return report
 

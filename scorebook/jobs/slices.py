@@ -24,6 +24,9 @@ class Slice:
     data_type: str
     query: str
     build: Callable[["Inputs"], DataFrame]
+    # Whether the slice's documents are dated, so the store may keep a month
+    # level below the year and rewrite single months.
+    dated: bool = False
 
 
 class Inputs:
@@ -84,13 +87,13 @@ STATS_SLICES: tuple[Slice, ...] = (
       for d in teams.DISCIPLINES),
     Slice("batter", "yearly", "batter_yearly", _batter_lines),
     Slice("batter", "daily", "batter_daily",
-          lambda i: batting.batter_game_documents(i["batter_games"])),
+          lambda i: batting.batter_game_documents(i["batter_games"]), dated=True),
     Slice("batter", "situation", "batter_situation",
           lambda i: situation_documents(i["batter_splits"],
                                         classify("category", BATTER_SPLIT_RULES))),
     Slice("pitcher", "yearly", "pitcher_yearly", _pitcher_lines),
     Slice("pitcher", "daily", "pitcher_daily",
-          lambda i: pitching.pitcher_appearance_documents(i["pitcher_games"])),
+          lambda i: pitching.pitcher_appearance_documents(i["pitcher_games"]), dated=True),
     Slice("pitcher", "situation", "pitcher_situation",
           lambda i: situation_documents(i["pitcher_splits"],
                                         classify("category", PITCHER_SPLIT_RULES))),

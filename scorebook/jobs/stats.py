@@ -23,9 +23,14 @@ from scorebook.store.published import PublishReport
 from scorebook.store.workspace import fresh_dir
 
 
-def run_stats_job(spark: SparkSession, root: str, target: str, only=None) -> list[PublishReport]:
-    """Publish the statistics slices of the data under ``root`` into ``target``."""
-    return run_slices(spark, root, target, STATS_SLICES, STATS_INPUTS, only)
+def run_stats_job(spark: SparkSession, root: str, target: str, only=None,
+                  by_month: bool = False) -> list[PublishReport]:
+    """Publish the statistics slices of the data under ``root`` into ``target``.
+
+    ``by_month`` stores the game documents with a month level below the year
+    (see ``run_slices``), the layout to use when seasons are large.
+    """
+    return run_slices(spark, root, target, STATS_SLICES, STATS_INPUTS, only, by_month=by_month)
 
 
 def stats_job(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +44,8 @@ def main(argv=None) -> int:
     args = parse_args("scorebook.jobs.stats", argv)
     spark = job_session("scorebook-jobs-stats")
     try:
-        for report in run_stats_job(spark, args.data_root, args.target, only=args.only):
+        for report in run_stats_job(spark, args.data_root, args.target, only=args.only,
+                                    by_month=args.by_month):
             print(report)
     finally:
         spark.stop()

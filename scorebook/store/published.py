@@ -46,6 +46,9 @@ log = logging.getLogger(__name__)
 
 KEY = ("year", "id")
 
+# Name of the optional partition level below ``year`` (see ``publish``).
+PART = "part"
+
 
 @dataclass(frozen=True)
 class PublishReport:
@@ -57,6 +60,7 @@ class PublishReport:
     rows_changed: int = 0
     years_rewritten: int = 0
     colliding_keys: int = 0
+    partitions_rewritten: int = 0
 
     @property
     def rows_written(self) -> int:
@@ -94,16 +98,19 @@ def decode_epoch_day(df: DataFrame, column: str = "date") -> DataFrame:
     return df
 
 
-def read_slice(spark: SparkSession, target: str, container: str, data_type: str) -> DataFrame | None:
+def read_slice(spark: SparkSession, target: str, container: str, data_type: str,
+               keep_part: bool = False) -> DataFrame | None:
     """The stored slice, schemas merged across years, or None if nothing is stored.
 
-    Stored day numbers in ``date`` are turned back into dates.
+    Stored day numbers in ``date`` are turned back into dates.  The storage
+    level below ``year``, if the slice has one, is not a document column and
+    is dropped unless ``keep_part``.
     """
     path = slice_path(target, container, data_type)
     if not has_files(spark, path):
         return None
-    df = spark.read.option("mergeSchema", "true").parquet(path)
-    return decode_epoch_day(df)
+    df = decode_epoch_day(spark.read.option("mergeSchema", "true").parquet(path))
+    return df if keep_part or PART not in df.columns else df.drop(PART)
 
 
 def read_slice_or_empty(spark: SparkSession, target: str, container: str, data_type: str,
@@ -195,11 +202,18 @@ def _raise_key_errors(run, what: str):
         raise
 
 
-def _write_years(df: DataFrame, path: str) -> None:
-    """Replace the year partitions present in ``df``; other years keep their files."""
+def _write_years(df: DataFrame, path: str, within=None) -> None:
+    """Replace the partitions present in ``df``; all others keep their files.
+
+    Partitions are years, or ``(year, part)`` when ``within`` gives the part.
+    """
+    levels = ["year"]
+    if within is not None:
+        df = df.withColumn(PART, within)
+        levels.append(PART)
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
-       .partitionBy("year")
+       .partitionBy(*levels)
        .parquet(path))
 
 
@@ -210,7 +224,8 @@ def _warn_collisions(n: int, container: str, data_type: str) -> None:
 
 
 def publish(spark: SparkSession, df: DataFrame, target: str, container: str, data_type: str,
-            lead=("ingested_at",), null_safe: bool = True, extra_keys=()) -> PublishReport:
+            lead=("ingested_at",), null_safe: bool = True, extra_keys=(),
+            within=None) -> PublishReport:
     """Write the new and changed documents of ``df`` into one slice.
 
     Returns the counts of new and changed rows, years rewritten and keys held
@@ -221,6 +236,13 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
     with a game number or a position, so that rows sharing a document id are
     all kept instead of one surviving.
 
+    ``within`` (a column expression such as ``F.month("date")``) adds a
+    storage level below ``year``, so that a change rewrites only its
+    ``(year, part)`` partition instead of the whole year.  It must give the
+    same value for every version of a document, which holds for anything
+    computed from the key (the daily documents' ids contain their date).
+    A slice keeps the levels it was first written with.
+
     Into an empty slice every row is new, so the rows are written in one job
     that also counts them and fails before committing on a NULL key.
     Otherwise the change set is staged and counted first, then only the
@@ -233,7 +255,12 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
     what = f"{container}/{data_type}"
     path = ensure_slice(spark, target, container, data_type)
     keyed = one_per_key(df, lead, keys)
-    stored = read_slice(spark, target, container, data_type)
+    raw = read_slice(spark, target, container, data_type, keep_part=True)
+    stored = raw.drop(PART) if raw is not None and PART in raw.columns else raw
+    if raw is not None and (PART in raw.columns) != (within is not None):
+        raise ValueError(f"{what} is stored {'with' if PART in raw.columns else 'without'} a "
+                         f"level below year; publish it the same way")
+    no_part = F.lit(None).cast("int")
 
     if stored is None:
         seen = Observation(f"publish {what} {uuid.uuid4().hex}")
@@ -242,11 +269,14 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("colliding")).alias("colliding"),
             F.collect_set("year").alias("years"),
+            F.collect_set(F.struct(F.col("year"), within if within is not None else no_part))
+             .alias("parts"),
         )
-        _raise_key_errors(lambda: _write_years(rows.drop("colliding"), path), what)
+        _raise_key_errors(lambda: _write_years(rows.drop("colliding"), path, within), what)
         m = seen.get
         _warn_collisions(m["colliding"], container, data_type)
-        return PublishReport(container, data_type, m["rows"], 0, len(m["years"]), m["colliding"])
+        return PublishReport(container, data_type, m["rows"], 0, len(m["years"]), m["colliding"],
+                             len(m["parts"]))
 
     marked = change_set(keyed, stored, null_safe, ignore=("colliding",), keep_unchanged=True,
                         keys=keys)
@@ -258,7 +288,8 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
                   .where(F.col("change_kind").isNotNull() | F.col("colliding")))
         _raise_key_errors(lambda: staged.write.parquet(staging), what)
         marked_rows = spark.read.parquet(staging)
-        summary = (marked_rows.groupBy("year", "change_kind")
+        part = (within if within is not None else no_part).alias(PART)
+        summary = (marked_rows.groupBy("year", part, "change_kind")
                               .agg(F.count(F.lit(1)).alias("rows"),
                                    F.count_if(F.col("colliding")).alias("colliding"))
                               .collect())
@@ -266,18 +297,26 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
         _warn_collisions(n_collide, container, data_type)
         rows_new = sum(r["rows"] for r in summary if r["change_kind"] == "new")
         rows_changed = sum(r["rows"] for r in summary if r["change_kind"] == "changed")
-        years = sorted({r["year"] for r in summary if r["change_kind"] is not None})
-        report = PublishReport(container, data_type, rows_new, rows_changed, len(years), n_collide)
+        touched = sorted({(r["year"], r[PART]) for r in summary if r["change_kind"] is not None},
+                         key=str)
+        years = sorted({y for y, _ in touched})
+        report = PublishReport(container, data_type, rows_new, rows_changed, len(years), n_collide,
+                               len(touched))
         if not years:
             return report
         fresh = (marked_rows.where(F.col("change_kind").isNotNull())
                             .drop("colliding", "change_kind"))
-        kept = (stored.where(F.col("year").isin(years))
-                      .join(fresh.select(*[_q(k) for k in keys]), list(keys), "left_anti"))
+        kept = stored.where(F.col("year").isin(years))
+        if within is not None:
+            # Filters on the partition columns, so only touched folders are read.
+            in_touched = reduce(lambda a, b: a | b, [
+                (F.col("year") == F.lit(y)) & (F.col(PART) == F.lit(p)) for y, p in touched])
+            kept = raw.where(F.col("year").isin(years)).where(in_touched).drop(PART)
+        kept = kept.join(fresh.select(*[_q(k) for k in keys]), list(keys), "left_anti")
         merged = kept.unionByName(fresh, allowMissingColumns=True)
         merged = merged.select(*[_q(c) for c in fresh.columns],
                                *[_q(c) for c in merged.columns if c not in fresh.columns])
-        _write_years(merged, path)
+        _write_years(merged, path, within)
         return report
     finally:
         remove_own(spark, staging)

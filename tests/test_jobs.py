@@ -73,3 +73,11 @@ def test_matchup_job_and_rerun(spark, scratch):
     rerun = {r.data_type: (r.rows_written, r.years_rewritten)
              for r in matchup_job_rerun(spark, _root()).collect()}
     assert rerun == {"versus": (0, 0), "player_pitcher": (0, 0), "player_batter": (0, 0)}
+
+
+def test_stats_job_with_month_level_stores_the_same_documents(spark, scratch):
+    reports = run_stats_job(spark, _root(), scratch, by_month=True)
+    daily = {(r.container, r.data_type): r for r in reports}[("batter", "daily")]
+    assert daily.partitions_rewritten > daily.years_rewritten
+    assert _summary(spark, scratch, STATS_SLICES) == _expected(spark, STATS_SLICES, STATS_INPUTS, _root())
+    assert [r.rows_written for r in run_stats_job(spark, _root(), scratch, by_month=True)] == [0] * 14

@@ -168,3 +168,26 @@ def test_extra_keys_keep_rows_that_share_a_document_id(spark, scratch):
     again = publish(spark, docs, scratch, "batter", "daily", extra_keys=("game",))
     assert again.rows_written == 0
     assert read_slice(spark, scratch, "batter", "daily").count() == 2
+
+
+def test_month_level_rewrites_only_the_changed_month(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from scorebook.plans.batting import batter_daily
+    docs = batter_daily(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    month = F.month("date")
+    first = publish(spark, docs, scratch, "batter", "daily", within=month)
+    assert first.partitions_rewritten > first.years_rewritten
+    files = sorted(glob.glob(os.path.join(scratch, "batter", "daily", "year=*", "part=*", "*.parquet")))
+    others = {f: os.path.getmtime(f) for f in files if "year=2020/part=5/" not in f}
+    changed = docs.withColumn("H", F.when((F.col("year") == 2020) & (F.month("date") == 5),
+                                          F.col("H") + 1).otherwise(F.col("H")))
+    report = publish(spark, changed, scratch, "batter", "daily", within=month)
+    assert (report.years_rewritten, report.partitions_rewritten) == (1, 1)
+    assert {f: os.path.getmtime(f) for f in files if "year=2020/part=5/" not in f} == others
+    stored = read_slice(spark, scratch, "batter", "daily")
+    assert "part" not in stored.columns
+    assert stored.count() == docs.select("year", "id").distinct().count()
+    assert publish(spark, changed, scratch, "batter", "daily", within=month).rows_written == 0
+    with pytest.raises(ValueError, match="level below year"):
+        publish(spark, changed, scratch, "batter", "daily")
