@@ -19,9 +19,10 @@ from scorebook.store.published import PublishReport
 from scorebook.store.workspace import fresh_dir
 
 
-def run_matchup_job(spark: SparkSession, root: str, target: str, only=None) -> list[PublishReport]:
+def run_matchup_job(spark: SparkSession, root: str, target: str, only=None,
+                    parallel: int = 4) -> list[PublishReport]:
     """Publish the matchup slices of the data under ``root`` into ``target``."""
-    return run_slices(spark, root, target, MATCHUP_SLICES, MATCHUP_INPUTS, only)
+    return run_slices(spark, root, target, MATCHUP_SLICES, MATCHUP_INPUTS, only, parallel=parallel)
 
 
 def matchup_job(spark: SparkSession, root: str) -> DataFrame:
@@ -45,7 +46,8 @@ def main(argv=None) -> int:
     args = parse_args("scorebook.jobs.matchup", argv)
     spark = job_session("scorebook-jobs-matchup")
     try:
-        for report in run_matchup_job(spark, args.data_root, args.target, only=args.only):
+        for report in run_matchup_job(spark, args.data_root, args.target, only=args.only,
+                                      parallel=args.parallel):
             print(report)
     finally:
         spark.stop()

@@ -25,6 +25,8 @@ def parse_args(prog: str, argv=None) -> argparse.Namespace:
                         help="publish only these slices")
     parser.add_argument("--by-month", action="store_true",
                         help="store game documents with a month level below the year")
+    parser.add_argument("--parallel", type=int, default=4,
+                        help="slices published at once (default 4)")
     return parser.parse_args(argv)
 
 

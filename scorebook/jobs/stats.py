@@ -24,13 +24,14 @@ from scorebook.store.workspace import fresh_dir
 
 
 def run_stats_job(spark: SparkSession, root: str, target: str, only=None,
-                  by_month: bool = False) -> list[PublishReport]:
+                  by_month: bool = False, parallel: int = 4) -> list[PublishReport]:
     """Publish the statistics slices of the data under ``root`` into ``target``.
 
     ``by_month`` stores the game documents with a month level below the year
     (see ``run_slices``), the layout to use when seasons are large.
     """
-    return run_slices(spark, root, target, STATS_SLICES, STATS_INPUTS, only, by_month=by_month)
+    return run_slices(spark, root, target, STATS_SLICES, STATS_INPUTS, only,
+                      parallel=parallel, by_month=by_month)
 
 
 def stats_job(spark: SparkSession, root: str) -> DataFrame:
@@ -45,7 +46,7 @@ def main(argv=None) -> int:
     spark = job_session("scorebook-jobs-stats")
     try:
         for report in run_stats_job(spark, args.data_root, args.target, only=args.only,
-                                    by_month=args.by_month):
+                                    by_month=args.by_month, parallel=args.parallel):
             print(report)
     finally:
         spark.stop()
