@@ -31,7 +31,9 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents that are more likely good than not, as learned from the ``labels`` table."""
     weights = quality.train(docs, table(spark, root, "labels"))
-    return quality.rate_quality(docs, weights).where(F.col("quality") >= quality.KEEP).select(*docs.columns)
+    columns = dict.fromkeys(["text", *quality.LEVELS])
+    rated = quality.rate_quality(docs.select(F.struct("*").alias("doc"), *columns), weights)
+    return rated.where(F.col("quality") >= quality.KEEP).select("doc.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -21,7 +21,8 @@ from tokenizers import Tokenizer
 VOCABULARY = "word_bpe_49k.json"
 END = 1  # the id that closes a document
 ID = np.dtype("<u2")  # stored ids
-_WORDS = 1_000_000  # words kept by a worker
+_WORDS = 600_000  # words kept by a worker
+_TEXTS = 2_000  # texts encoded together
 _PART = 1 << 19  # words turned into ids together
 
 
@@ -63,6 +64,10 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """For each text in turn (NULL: empty) its ids and the id that closes it."""
+        for at in range(0, len(texts), _TEXTS):
+            yield from self._encode(texts.slice(at, _TEXTS))
+
+    def _encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " ").cast(pa.large_string()), " ")
         bounds = words.offsets.to_numpy()
         coded = words.values.dictionary_encode()
