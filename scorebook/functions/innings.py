@@ -16,9 +16,9 @@ THIRDS = (0.0, 0.333, 0.667)
 
 
 def outs(ip="IP") -> Column:
-    """Outs recorded in one appearance: ``round(3 * IP)`` as a long."""
+    """Outs recorded in one appearance: ``round(3 * IP)`` as a long, NULL where it is not a number."""
     c = F.col(ip) if isinstance(ip, str) else ip
-    return F.round(c * F.lit(3.0)).cast("long")
+    return F.round(c * F.lit(3.0)).try_cast("long")
 
 
 def innings_from_outs(outs_col="outs") -> Column:

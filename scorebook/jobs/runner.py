@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import argparse
 import logging
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.jobs.slices import Inputs, Slice
+from scorebook.sources.tables import read_stored
 from scorebook.store.published import PublishReport, publish, read_slice
 
 log = logging.getLogger(__name__)
@@ -56,8 +57,9 @@ def run_slices(spark: SparkSession, root: str, target: str, slices, input_names,
                only=None, parallel: int = 4, by_month: bool = False) -> list[PublishReport]:
     """Build and publish each slice; reports come back in slice order.
 
-    Every input is read and its columns checked before anything is written.
-    ``only`` limits the run to the named ``container/data_type`` slices.
+    Before anything is written, every column the jobs use must be in some
+    file of its table.  ``only`` limits the run to the named
+    ``container/data_type`` slices; an unknown name is an error.
     With ``by_month`` the dated slices (game documents) are stored with a
     month level below the year, so that a day's new games rewrite one month
     rather than the whole season; a store keeps the layout it started with.
@@ -68,6 +70,10 @@ def run_slices(spark: SparkSession, root: str, target: str, slices, input_names,
     bookkeeping: slices already stored compare equal and write nothing, and
     a slice cut short is completed.
     """
+    if unknown := set(only or ()) - set(slice_names(slices)):
+        raise ValueError(f"no such slice: {', '.join(sorted(unknown))}")
+    for name in input_names:
+        read_stored(spark, root, name)
     inputs = Inputs(spark, root, input_names)
     todo = [s for s in slices
             if only is None or f"{s.container}/{s.data_type}" in only]
@@ -84,6 +90,8 @@ def run_slices(spark: SparkSession, root: str, target: str, slices, input_names,
         pool = ThreadPoolExecutor(max_workers=parallel, thread_name_prefix="publish")
         try:
             futures = [pool.submit(one, s) for s in todo]
+            for f in wait(futures, return_when=FIRST_EXCEPTION).done:
+                f.result()
             return [f.result() for f in futures]
         finally:
             pool.shutdown(wait=True, cancel_futures=True)
@@ -107,17 +115,8 @@ def stored_summary(spark: SparkSession, target: str, slices) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def reports_frame(spark: SparkSession, reports) -> DataFrame:
-    """Publish reports as a DataFrame, one row per slice."""
-    schema = ("container string, data_type string, rows_new bigint, rows_changed bigint, "
-              "years_rewritten bigint, colliding_keys bigint")
-    return spark.createDataFrame(
-        [(r.container, r.data_type, r.rows_new, r.rows_changed, r.years_rewritten,
-          r.colliding_keys) for r in reports], schema)
-
-
 def slice_names(slices) -> list[str]:
     return [f"{s.container}/{s.data_type}" for s in slices]
 
 
-__all__ = ["Slice", "run_slices", "stored_summary", "reports_frame", "slice_names"]
+__all__ = ["Slice", "run_slices", "stored_summary", "slice_names"]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from scorebook.functions import BATTER_SPLIT_RULES, classify, rounded_ratio, total, with_id_first
 from scorebook.operators import approx_distinct_by, approx_quantiles, last_by
 from scorebook.plans.common import (
+    assemble_season,
     handedness,
     player_positions,
     profile,
@@ -63,13 +64,9 @@ def season_rollup(games: DataFrame) -> DataFrame:
     return with_season(games).groupBy("id", "year").agg(*_totals_exprs(), _last_average())
 
 
-def assemble_batter_season(basic: DataFrame, detail: DataFrame) -> DataFrame:
-    """Season identity widened with the ground-out/fly-out fragment.
-
-    Every ``basic`` row is kept, repeats included; ``detail`` holds at most
-    one row per ``(id, year)``, so nothing multiplies.
-    """
-    return basic.join(detail, ["id", "year"], "left")
+def assemble_batter_season(basic: DataFrame, *details: DataFrame) -> DataFrame:
+    """Season identity widened with further fragments, such as ground-outs and fly-outs."""
+    return assemble_season(basic, *details)
 
 
 def batting_metrics(df: DataFrame) -> DataFrame:

@@ -89,3 +89,20 @@ def situation_documents(splits: DataFrame, classifier: Column) -> DataFrame:
                  .withColumn("super_category", classifier)
                  .withColumn("data_type", F.lit("situation")))
     return with_id_first(out, "player_id", "year", "category", "data_type")
+
+
+def assemble_season(first: DataFrame, *fragments: DataFrame) -> DataFrame:
+    """One wide season table from fragments that each hold some of its columns.
+
+    Every row of ``first`` is kept, repeats included; the others hold at most one
+    row per ``(id, year)``, so nothing multiplies.  A column that two fragments
+    share, other than the key, is an error.
+    """
+    seen = set(first.columns)
+    for fragment in fragments:
+        columns = [c for c in fragment.columns if c not in ("id", "year")]
+        if shared := [c for c in columns if c in seen]:
+            raise ValueError(f"season fragments share the column {shared[0]!r}")
+        seen.update(columns)
+        first = first.join(fragment, ["id", "year"], "left")
+    return first

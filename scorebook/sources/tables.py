@@ -92,12 +92,13 @@ def require_columns(df: DataFrame, table: str, columns) -> DataFrame:
 def read_table(spark: SparkSession, root: str, name: str, check: bool = True) -> DataFrame:
     """Read one input table, checking the columns the jobs use.
 
-    Game logs go through :func:`read_game_log` so that files with different
-    column sets are merged.
+    Schemas are merged across a table's files, so a column missing from some
+    is NULL on their rows.  Game logs go through :func:`read_game_log`, which
+    also adds known columns that no file has.
     """
     if name in GAME_LOG_TYPES:
         return read_game_log(spark, root, name)
-    df = spark.read.parquet(table_path(root, name))
+    df = spark.read.option("mergeSchema", "true").parquet(table_path(root, name))
     if check:
         require_columns(df, name, REQUIRED_COLUMNS.get(name, ()))
     return df

@@ -20,16 +20,22 @@ Publishing a DataFrame into a slice:
    set to a staging table in the shared checkpoint folder and count it
    there, before anything in the store is touched.
 4. If there is nothing to write, stop: a rerun on unchanged input writes
-   nothing.  Otherwise rewrite only the years that hold changes, each with
-   its untouched stored rows plus the new and changed rows, using dynamic
-   partition overwrite.  Stored rows are never deleted, and other years keep
-   their files.
+   nothing.  Otherwise write the years that hold changes in full, untouched
+   stored rows included, to a hidden folder of the slice, and only then put
+   them in place with dynamic partition overwrite.  A publish that finds such
+   a folder complete but not put in place finishes that first, so a stop at
+   any point loses no stored row.  Other years keep their files.
+
+A slice records its schema, and every file is read with it: years written
+before a column became wider, or while dates were day numbers, stay readable.
+A column whose type cannot be widened is refused before anything is written.
 
 The store assumes one writer per slice at a time.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from dataclasses import asdict, dataclass
@@ -40,14 +46,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorebook.operators.dedup import last_per_key
-from scorebook.store.workspace import fresh_dir, has_files, make_dirs, remove_own
+from scorebook.store.workspace import (
+    folders, fresh_dir, has_files, make_dirs, read_text, remove_own, write_text)
 
 log = logging.getLogger(__name__)
 
 KEY = ("year", "id")
 
 # Name of the optional partition level below ``year`` (see ``publish``).
-PART = "part"
+PART = "part_of_year_in_store"
+
+# Files and folders of a slice that hold no documents.
+SCHEMA = "_document_schema.json"
+MERGED = "_merged-"
 
 
 @dataclass(frozen=True)
@@ -109,7 +120,10 @@ def read_slice(spark: SparkSession, target: str, container: str, data_type: str,
     path = slice_path(target, container, data_type)
     if not has_files(spark, path):
         return None
-    df = decode_epoch_day(spark.read.option("mergeSchema", "true").parquet(path))
+    recorded = read_text(spark, f"{path}/{SCHEMA}")
+    reader = (spark.read.schema(T.StructType.fromJson(json.loads(recorded))) if recorded
+              else spark.read.option("mergeSchema", "true"))
+    df = decode_epoch_day(reader.parquet(path))
     return df if keep_part or PART not in df.columns else df.drop(PART)
 
 
@@ -202,6 +216,49 @@ def _raise_key_errors(run, what: str):
         raise
 
 
+_WIDTHS = (T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType())
+
+
+def _wider(old: T.DataType, new: T.DataType, what: str) -> T.DataType:
+    """The type that holds values of both; an error if there is none."""
+    if old == new or isinstance(new, T.NullType):
+        return old
+    if old in _WIDTHS and new in _WIDTHS:
+        return max(old, new, key=_WIDTHS.index)
+    if {old, new} == {T.FloatType(), T.DoubleType()}:
+        return T.DoubleType()
+    raise ValueError(f"{what} is stored as {old.simpleString()}, not {new.simpleString()}")
+
+
+def _joint_schema(df: DataFrame, stored: DataFrame | None, what: str) -> T.StructType:
+    """The columns of ``df`` and of what is stored, each wide enough for both."""
+    types = {f.name: f.dataType for f in stored.schema} if stored is not None else {}
+    for f in df.schema:
+        types[f.name] = (_wider(types[f.name], f.dataType, f"{f.name!r} of {what}")
+                         if f.name in types else f.dataType)
+    return T.StructType([T.StructField(n, t) for n, t in types.items()])
+
+
+def _record_schema(spark: SparkSession, path: str, schema: T.StructType, within) -> None:
+    level = [] if within is None else [T.StructField(PART, T.IntegerType())]
+    write_text(spark, f"{path}/{SCHEMA}", T.StructType([*schema, *level]).json())
+
+
+def _finish_interrupted(spark: SparkSession, path: str) -> None:
+    """Put in place merged years that an interrupted publish left complete."""
+    for merged in folders(spark, path, MERGED):
+        ready = read_text(spark, f"{merged}/_ready")
+        if ready and read_text(spark, f"{merged}/_in_place") is None:
+            levels = json.loads(ready)
+            _put_in_place(spark.read.parquet(f"{merged}/years"), path, levels)
+            write_text(spark, f"{merged}/_in_place", "")
+
+
+def _put_in_place(df: DataFrame, path: str, levels: list[str]) -> None:
+    (df.hint("rebalance", *map(F.col, levels)).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").partitionBy(*levels).parquet(path))
+
+
 def _write_years(df: DataFrame, path: str, within=None) -> None:
     """Replace the partitions present in ``df``; all others keep their files.
 
@@ -209,12 +266,18 @@ def _write_years(df: DataFrame, path: str, within=None) -> None:
     """
     levels = ["year"]
     if within is not None:
-        df = df.withColumn(PART, within)
+        df = df.withColumn(PART, within.cast("int"))
         levels.append(PART)
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*levels)
-       .parquet(path))
+    spark, merged = df.sparkSession, f"{path}/{MERGED}{uuid.uuid4().hex}"
+    try:
+        df.write.parquet(f"{merged}/years")
+        write_text(spark, f"{merged}/_ready", json.dumps(levels))
+        _put_in_place(spark.read.parquet(f"{merged}/years"), path, levels)
+        write_text(spark, f"{merged}/_in_place", "")
+    finally:
+        # Complete years that are not in place yet are kept for the next publish.
+        if read_text(spark, f"{merged}/_ready") is None or read_text(spark, f"{merged}/_in_place") is not None:
+            remove_own(spark, merged)
 
 
 def _warn_collisions(n: int, container: str, data_type: str) -> None:
@@ -253,7 +316,10 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
         if k not in df.columns:
             raise ValueError(f"documents for {container}/{data_type} need a {k!r} column")
     what = f"{container}/{data_type}"
+    if PART in df.columns:
+        raise ValueError(f"documents for {what} have a column {PART!r}, which the store uses")
     path = ensure_slice(spark, target, container, data_type)
+    _finish_interrupted(spark, path)
     keyed = one_per_key(df, lead, keys)
     raw = read_slice(spark, target, container, data_type, keep_part=True)
     stored = raw.drop(PART) if raw is not None and PART in raw.columns else raw
@@ -261,10 +327,17 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
         raise ValueError(f"{what} is stored {'with' if PART in raw.columns else 'without'} a "
                          f"level below year; publish it the same way")
     no_part = F.lit(None).cast("int")
+    schema = _joint_schema(df, stored, what)
 
     if stored is None:
+        _record_schema(spark, path, schema, within)
         seen = Observation(f"publish {what} {uuid.uuid4().hex}")
-        rows = _null_key_guard(keyed, what).observe(
+        # Few, large files: rows of a year meet before the write, and are counted there.
+        levels = [F.col("year")]
+        if within is not None:
+            keyed = keyed.withColumn(PART, within.cast("int"))
+            levels, within = [*levels, F.col(PART)], F.col(PART)
+        rows = _null_key_guard(keyed, what).hint("rebalance", *levels).observe(
             seen,
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("colliding")).alias("colliding"),
@@ -272,7 +345,10 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
             F.collect_set(F.struct(F.col("year"), within if within is not None else no_part))
              .alias("parts"),
         )
-        _raise_key_errors(lambda: _write_years(rows.drop("colliding"), path, within), what)
+        written = (rows.drop("colliding").write.mode("overwrite")
+                   .option("partitionOverwriteMode", "dynamic")
+                   .partitionBy("year", *([PART] if within is not None else [])))
+        _raise_key_errors(lambda: written.parquet(path), what)
         m = seen.get
         _warn_collisions(m["colliding"], container, data_type)
         return PublishReport(container, data_type, m["rows"], 0, len(m["years"]), m["colliding"],
@@ -316,6 +392,8 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
         merged = kept.unionByName(fresh, allowMissingColumns=True)
         merged = merged.select(*[_q(c) for c in fresh.columns],
                                *[_q(c) for c in merged.columns if c not in fresh.columns])
+        _record_schema(spark, path, schema, within)
+        merged = merged.select(*[_q(c).cast(schema[c].dataType).alias(c) for c in merged.columns])
         _write_years(merged, path, within)
         return report
     finally:

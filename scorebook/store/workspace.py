@@ -48,11 +48,6 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def has_files(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds any data file (names starting with ``_`` or ``.`` do not count)."""
     fs, p = _fs(spark, path)
@@ -76,3 +71,32 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, replacing one of that name."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file, or None if there is none."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    source = fs.open(p)
+    try:
+        return bytes(source.readAllBytes()).decode()
+    finally:
+        source.close()
+
+
+def folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Folders directly under ``path`` whose names start with ``prefix``, in order."""
+    fs, p = _fs(spark, path)
+    found = [s.getPath() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+    return sorted(f.toString() for f in found if f.getName().startswith(prefix))

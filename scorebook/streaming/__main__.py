@@ -19,10 +19,10 @@ from scorebook.streaming.daily import start_documents_stream
 from scorebook.streaming.totals import start_totals_stream
 
 STREAMS = {
-    "batter_daily": (start_documents_stream, batter_game_documents),
-    "pitcher_daily": (start_documents_stream, pitcher_appearance_documents),
-    "batting_totals": (start_totals_stream, season_batting_totals),
-    "pitching_totals": (start_totals_stream, season_pitching_totals),
+    "batter_daily": (start_documents_stream, batter_game_documents, "batter_games"),
+    "pitcher_daily": (start_documents_stream, pitcher_appearance_documents, "pitcher_games"),
+    "batting_totals": (start_totals_stream, season_batting_totals, "batter_games"),
+    "pitching_totals": (start_totals_stream, season_pitching_totals, "pitcher_games"),
 }
 
 
@@ -39,10 +39,10 @@ def main(argv=None) -> int:
     from scorebook.jobs.runner import job_session
 
     spark = job_session(f"scorebook-stream-{args.stream}")
-    start, build = STREAMS[args.stream]
+    start, build, table = STREAMS[args.stream]
     try:
         query = start(spark, args.landing, args.output, args.checkpoint, build,
-                      every=args.every, max_files_per_trigger=args.max_files_per_trigger)
+                      every=args.every, max_files_per_trigger=args.max_files_per_trigger, table=table)
         query.awaitTermination()
     finally:
         spark.stop()

@@ -20,14 +20,16 @@ from scorebook.streaming.source import read_landing
 
 def start_documents_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
                            build, every: str | None = None,
-                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+                           max_files_per_trigger: int | None = None,
+                           table: str = "batter_games") -> StreamingQuery:
     """Start turning landed game lines into documents appended to ``sink``.
 
     With ``every`` (such as ``"1 minute"``) the query keeps running and
     picks up new files at that interval; without it, it processes what has
     landed so far and stops.
     """
-    stream = build(read_landing(spark, landing, max_files_per_trigger=max_files_per_trigger))
+    stream = build(read_landing(
+        spark, landing, table=table, max_files_per_trigger=max_files_per_trigger))
     writer = (stream.writeStream.format("parquet")
                     .option("checkpointLocation", checkpoint)
                     .outputMode("append"))
@@ -36,10 +38,11 @@ def start_documents_stream(spark: SparkSession, landing: str, sink: str, checkpo
 
 
 def run_documents_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                         build, max_files_per_trigger: int | None = None) -> None:
+                         build, max_files_per_trigger: int | None = None,
+                         table: str = "batter_games") -> None:
     """Process everything landed so far, then stop (``availableNow``)."""
     start_documents_stream(spark, landing, sink, checkpoint, build,
-                           max_files_per_trigger=max_files_per_trigger).awaitTermination()
+                           max_files_per_trigger=max_files_per_trigger, table=table).awaitTermination()
 
 
 def run_batter_daily_stream(spark, landing, sink, checkpoint, max_files_per_trigger=None):
@@ -51,7 +54,7 @@ def run_batter_daily_stream(spark, landing, sink, checkpoint, max_files_per_trig
 def run_pitcher_daily_stream(spark, landing, sink, checkpoint, max_files_per_trigger=None):
     """Pitcher appearances to daily documents."""
     run_documents_stream(spark, landing, sink, checkpoint, pitcher_appearance_documents,
-                         max_files_per_trigger)
+                         max_files_per_trigger, table="pitcher_games")
 
 
 def read_documents(spark: SparkSession, sink: str) -> DataFrame:

@@ -35,13 +35,15 @@ def _write_batch(changelog: str):
 
 def start_totals_stream(spark: SparkSession, landing: str, changelog: str, checkpoint: str,
                         aggregate, every: str | None = None,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None,
+                        table: str = "batter_games") -> StreamingQuery:
     """Start folding landed game lines into the totals.
 
     With ``every`` the query keeps running at that interval; without it, it
     folds in what has landed so far and stops.
     """
-    totals = aggregate(read_landing(spark, landing, max_files_per_trigger=max_files_per_trigger))
+    totals = aggregate(read_landing(
+        spark, landing, table=table, max_files_per_trigger=max_files_per_trigger))
     writer = (totals.writeStream.outputMode("update")
                     .option("checkpointLocation", checkpoint)
                     .foreachBatch(_write_batch(changelog)))
@@ -50,10 +52,11 @@ def start_totals_stream(spark: SparkSession, landing: str, changelog: str, check
 
 
 def run_totals_stream(spark: SparkSession, landing: str, changelog: str, checkpoint: str,
-                      aggregate, max_files_per_trigger: int | None = None) -> None:
+                      aggregate, max_files_per_trigger: int | None = None,
+                      table: str = "batter_games") -> None:
     """Fold everything landed so far into the totals, then stop."""
     start_totals_stream(spark, landing, changelog, checkpoint, aggregate,
-                        max_files_per_trigger=max_files_per_trigger).awaitTermination()
+                        max_files_per_trigger=max_files_per_trigger, table=table).awaitTermination()
 
 
 def run_batting_totals_stream(spark, landing, changelog, checkpoint, max_files_per_trigger=None):
@@ -65,7 +68,7 @@ def run_batting_totals_stream(spark, landing, changelog, checkpoint, max_files_p
 def run_pitching_totals_stream(spark, landing, changelog, checkpoint, max_files_per_trigger=None):
     """Running season totals, outs and decisions of pitchers."""
     run_totals_stream(spark, landing, changelog, checkpoint, season_pitching_totals,
-                      max_files_per_trigger)
+                      max_files_per_trigger, table="pitcher_games")
 
 
 def current_totals(spark: SparkSession, changelog: str) -> DataFrame:

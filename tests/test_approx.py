@@ -63,4 +63,4 @@ def test_ops_quantiles_ranks_within_one_percent(spark, scale):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks, f"{name} of {year} is not one of the values"
             target = p * n
-            assert min(abs(r - target) for r in ranks) <= slack + 1
+            assert min(abs(r - target) for r in ranks) <= slack
