@@ -25,6 +25,7 @@ from scorebook.llm.tokens import ID, encoder, vocabulary_path
 LENGTH = 2048
 DIMENSIONS = 4
 BITS = 15  # for each dimension
+ROWS = 1_000  # documents whose ids a task holds at once
 SPREAD = 8.0  # document vectors lie within about an eighth of the unit cube
 
 
@@ -62,7 +63,7 @@ def _directions() -> np.ndarray:
 
 def _place(vocabulary: str) -> Callable:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS)):
             held, means = [], np.zeros((batch.num_rows, DIMENSIONS))
             for i, ids in enumerate(encoder(vocabulary).encode(batch["text"])):
                 means[i] = _directions()[ids].mean(axis=0)

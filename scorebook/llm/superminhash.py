@@ -19,7 +19,7 @@ import xxhash
 WORDS = 5
 SLOTS = 80
 _BLOCK = 1 << 15  # shingles whose permutations are held at once
-_CACHE = 500_000  # word hashes kept by a worker
+_CACHE = 200_000  # word hashes kept by a worker
 _FRACTION = 24  # bits of the random part of an offer
 
 _G1, _G2, _G3 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))

@@ -21,9 +21,10 @@ from tokenizers import Tokenizer
 VOCABULARY = "word_bpe_49k.json"
 END = 1  # the id that closes a document
 ID = np.dtype("<u2")  # stored ids
-_WORDS = 600_000  # words kept by a worker
-_TEXTS = 2_000  # texts encoded together
-_PART = 1 << 19  # words turned into ids together
+_WORDS = 180_000  # words kept by a worker, and as many that it met before those
+_TEXTS = 1_000  # texts encoded together
+_ASKED = 5_000  # words that the library encodes at once
+_PART = 1 << 17  # words turned into ids together
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -40,12 +41,13 @@ class Encoder:
         if self.tokenizer.get_vocab_size() > np.iinfo(ID).max + 1:
             raise ValueError(f"{path} has ids beyond {np.iinfo(ID).max}")
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.known) > _WORDS:
-            self.known.clear()
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self.known[word] = array("H", found.ids).tobytes()
+        for at in range(0, len(words), _ASKED):
+            some = words[at: at + _ASKED]
+            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[word] = array("H", found.ids).tobytes()
 
     def _of_words(self, words: list[str]) -> list[bytes]:
         found = list(map(self.known.get, words))
@@ -54,18 +56,21 @@ class Encoder:
         cut = [(w[:-1], w[-1]) if len(w := words[i]) > 1 and w[-1] in ",." and w[-2].isalpha() else (w, "") for i in new]
         # The vocabulary is in lower case.
         cut = [(w.lower() if w.isalpha() and w.isascii() else w, mark) for w, mark in cut]
-        if missing := {part for pair in cut for part in pair if part not in self.known}:
-            self._learn(list(missing))
+        missing = {part for pair in cut for part in pair if part not in self.known}
+        if met := {part: self.older[part] for part in missing if part in self.older}:
+            self.known |= met
+        self._learn(list(missing - met.keys()))
         for i, (word, mark) in zip(new, cut):
-            if word not in self.known or mark not in self.known:
-                self._learn([word, mark])
             found[i] = self.known[word] + self.known[mark]
         return found
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """For each text in turn (NULL: empty) its ids and the id that closes it."""
         for at in range(0, len(texts), _TEXTS):
+            if len(self.known) > _WORDS:
+                self.known, self.older = {}, self.known
             yield from self._encode(texts.slice(at, _TEXTS))
+        pa.default_memory_pool().release_unused()
 
     def _encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " ").cast(pa.large_string()), " ")
