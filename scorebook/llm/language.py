@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.llm.staging import saved, table
+from scorebook.llm.staging import remember_only, saved, table
 
 SLOTS = 1 << 16  # hashed n-grams
 MAX_LANGUAGES = 500  # bounds the model: SLOTS numbers for each
@@ -100,6 +100,7 @@ class LanguageModel:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    remember_only()
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
         for text, lang in zip(batch["text"], batch["lang"].to_pylist()):

@@ -23,14 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.llm.components import Forest, components
-from scorebook.llm.staging import saved, table
-from scorebook.llm.superminhash import SLOTS, mix, shingles, signature
+from scorebook.llm.staging import remember_only, saved, table
+from scorebook.llm.superminhash import SLOTS, forget_words, mix, shingles, signature
 
 ROWS = 5  # slots in a band
 BLOCK_SHINGLES = 250_000  # shingles of a bucket that one block holds
 
 
 def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    remember_only(forget_words)
     for batch in batches:
         sizes, keys = [], []
         for text in batch["text"]:

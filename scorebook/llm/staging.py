@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.store.workspace import fresh_dir
@@ -20,3 +22,19 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+_forget: Callable[[], None] | None = None
+
+
+def remember_only(forget: Callable[[], None] | None = None) -> None:
+    """Make room in a Python worker, which outlives the stage it was started for.
+
+    An operator that keeps things between tasks passes a function that drops them; it is
+    called when another operator starts work in the same worker.
+    """
+    global _forget
+    if forget != _forget:
+        if _forget is not None:
+            _forget()
+        _forget = forget

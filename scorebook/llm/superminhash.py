@@ -43,6 +43,11 @@ class _WordHashes(dict):
 _hashes = _WordHashes()
 
 
+def forget_words() -> None:
+    """Drop the word hashes that this worker keeps."""
+    _hashes.clear()
+
+
 def shingles(text: str | None) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the text's five-word runs."""
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()

@@ -18,11 +18,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from scorebook.llm.staging import remember_only
+
 VOCABULARY = "word_bpe_49k.json"
 END = 1  # the id that closes a document
 ID = np.dtype("<u2")  # stored ids
-_WORDS = 180_000  # words kept by a worker, and as many that it met before those
-_TEXTS = 1_000  # texts encoded together
+_WORDS = 400_000  # words kept by a worker, and as many that it met before those
+_TEXTS = 2_000  # texts encoded together
 _ASKED = 5_000  # words that the library encodes at once
 _PART = 1 << 17  # words turned into ids together
 
@@ -43,6 +45,9 @@ class Encoder:
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        self.known, self.older = {}, {}
+
     def _learn(self, words: list[str]) -> None:
         for at in range(0, len(words), _ASKED):
             some = words[at: at + _ASKED]
@@ -66,6 +71,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """For each text in turn (NULL: empty) its ids and the id that closes it."""
+        remember_only(self.forget)
         for at in range(0, len(texts), _TEXTS):
             if len(self.known) > _WORDS:
                 self.known, self.older = {}, self.known
