@@ -37,6 +37,15 @@ def test_word_by_word_ids_equal_those_of_the_whole_text():
         assert ids.tolist() == _ids(text)
 
 
+def test_ids_of_odd_character_sequences():
+    """Letters that change when lower-cased or joined with marks, next to punctuation and special tokens."""
+    parts = ["a", "B", "É", "İ", "I", "H", "\u0331", "\u0307", "'s", "'S", " ", "\n", "\t", ",", "!", "=", "\u0338", "<|endoftext|>", "<|ENDOFTEXT|>", "1", "中", "ẞ", "Σ", "क़", "|", "_"]
+    picks = np.random.default_rng(1).integers(0, len(parts), (3000, 12))
+    texts = ["".join(parts[i] for i in row) for row in picks]
+    library = Tokenizer.from_file(vocabulary_path()).encode_batch(texts, add_special_tokens=False)
+    assert [ids.tolist() for ids in Encoder(vocabulary_path()).encode(pa.array(texts))] == [e.ids + [1] for e in library]
+
+
 def test_token_files_round_trip(spark, docs, scratch):
     shards = write_token_files(docs, scratch, length=16)
     got = sorted(((r.start, r.doc_id, r.n_tokens, r.ids_crc32) for r in read_token_files(shards).collect()))
