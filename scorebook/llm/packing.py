@@ -9,7 +9,6 @@ documents that lie near each other.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -124,11 +123,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, length: int =
 
 def checksum(ids: str) -> Column:
     """Unsigned CRC-32 of a column of stored ids, as little-endian 32-bit integers."""
-    @F.arrow_udf("long")
-    def crc(column: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(np.frombuffer(x.as_buffer(), ID).astype("<u4")) for x in column], pa.int64())
-
-    return crc(F.col(ids))
+    return F.crc32(F.unhex(F.regexp_replace(F.hex(ids), "(....)", "$10000")))
 
 
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ from scorebook.llm.staging import remember_only
 VOCABULARY = "word_bpe_49k.json"
 END = 1  # the id that closes a document
 ID = np.dtype("<u2")  # stored ids
-_PLACES = 1 << 21  # words that a worker remembers at most, in 40 bytes each
+_PLACES = 1 << 20  # words that a worker remembers at most, in 40 bytes each
 _IDS = 11  # ids of a remembered word at most
 _TEXTS = 1_000  # texts encoded together
 _ASKED = 5_000  # words that the library encodes at once
