@@ -9,20 +9,20 @@ segmentation up to where it begins, and the best extension is kept:
   segmentation is what merging gives exactly when each two neighbouring pieces, merged
   alone, stay as they are, and only one piece at each position passes that test.
 
-Pieces never reach past the start of a word, so each worker remembers the words it has
-met.  Characters outside the vocabulary become byte pieces.
+Pieces never reach past certain places, such as the start of a word, so each worker
+remembers the parts between them that it has met.  Characters outside the vocabulary become byte pieces.
 """
 
 from __future__ import annotations
 
 import os
-import re
-import zlib
 from array import array
+from collections.abc import Iterable
 from functools import cache
 
 import ahocorasick
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -33,10 +33,19 @@ from scorebook.llm.staging import table
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 _NORMAL, _UNIGRAM = 1, 1  # values of the model format
-_WORDS = 500_000  # words kept by a worker
+_WORDS = 500_000  # words kept by a worker, and pairs of pieces
 INF = float("inf")
 
 
+def _word_pattern(pieces: Iterable[str]) -> str:
+    """Matches the parts of a text that no piece reaches across."""
+    if any(SPACE in p.lstrip(SPACE) for p in pieces):
+        return ".+"
+    if any(regex.search(r"\p{L}\P{L}", p) for p in pieces):
+        return f"{SPACE}*[^{SPACE}]+|{SPACE}+"
+    return rf"{SPACE}*[^\p{{L}}{SPACE}]*\p{{L}}*"  # here they end with the last of some letters, too
+
+
 class PieceModel:
     """Encodes and decodes with the pieces and scores of a model file."""
 
@@ -56,9 +65,9 @@ class PieceModel:
         for piece in self.ids:
             self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
-        whole = any(SPACE in p.lstrip(SPACE) for p in self.ids)
-        self.word = re.compile(".+" if whole else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.S)
+        self.word = regex.compile(_word_pattern(self.ids), regex.S)
         self.known: dict[str, bytes] = {}
+        self.stays: dict[tuple[str, str], bool] = {}
         self.rank = {p: -s for p, s in self.scores.items()}
         self.edges: dict[str, tuple[list, list] | None] = {"": ([], [])}
 
@@ -100,6 +109,14 @@ class PieceModel:
             i, j = (i + 1, j) if a_until <= b_until else (i, j + 1)
         return True
 
+    def _stays(self, left: str, right: str) -> bool:
+        found = self.stays.get((left, right))
+        if found is None:
+            if len(self.stays) >= _WORDS:
+                self.stays.clear()
+            found = self.stays[left, right] = self._stay(left, right)
+        return found
+
     def segment(self, word: str) -> list[str]:
         """The best pieces of ``word``; a character outside the vocabulary is a piece of its own."""
         best: list[tuple[float, str] | None] = [(0.0, "")] + [None] * len(word)
@@ -115,7 +132,7 @@ class PieceModel:
                     score = before[0] + self.scores[piece]
                     if best[end] is None or score > best[end][0]:
                         best[end] = (score, piece)
-                elif self._stay(before[1], piece):
+                elif self._stays(before[1], piece):
                     best[end] = (0.0, piece)
                     break
             if best[end] is None and word[end - 1] not in self.ids and best[end - 1] is not None:
