@@ -9,8 +9,9 @@ The choice therefore never depends on partitioning or arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 
 def _q(c: str) -> str:
@@ -45,16 +46,32 @@ def keep_last_per_key(df: DataFrame, keys, lead=()) -> DataFrame:
     return last_per_key(df, keys, lead).drop("colliding")
 
 
+def row_hash(df: DataFrame, columns) -> Column:
+    """128 bits that equal rows share and different rows do not.
+
+    Hashing skips NULLs, so which columns are NULL is hashed too; nested values
+    are hashed as JSON text, which shows theirs.
+    """
+    parts = []
+    for c in columns:
+        nested = isinstance(df.schema[c].dataType, (ArrayType, MapType, StructType))
+        parts.append(F.to_json(F.struct(_q(c)), {"ignoreNullFields": "false"}) if nested else F.col(_q(c)))
+    nulls = F.concat(F.lit(""), *[F.isnull(F.col(_q(c))).cast("int").cast("string") for c in columns])
+    return F.struct(F.xxhash64(nulls, *parts).alias("a"), F.xxhash64(F.lit(1), nulls, *parts).alias("b"))
+
+
 def key_collisions(df: DataFrame, keys) -> DataFrame:
     """Keys held by two or more rows that are not all identical.
 
     Returns the keys with ``rows`` (rows holding the key, repeats included)
     and ``distinct_rows`` (distinct rows among them).  Two aggregations: the
     first collapses exact repeats per map task, the second counts per key.
+    Only keys and row hashes are shuffled.
     """
     keys = list(keys)
-    all_cols = [F.col(_q(c)) for c in df.columns]
-    per_row = df.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("copies"))
+    rest = [c for c in df.columns if c not in keys]
+    hashed = df.select(*[F.col(_q(k)) for k in keys], row_hash(df, rest).alias("row_hash"))
+    per_row = hashed.groupBy(*[F.col(_q(k)) for k in keys], "row_hash").agg(F.count(F.lit(1)).alias("copies"))
     per_key = per_row.groupBy(*[F.col(_q(k)) for k in keys]).agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

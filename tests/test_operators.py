@@ -49,3 +49,10 @@ def test_bucketed_distinct_counts_are_exact_for_small_groups(spark):
                              extra=[F.count(F.lit(1)).alias("rows")])
     got = {r.g: (r.n, r.rows) for r in out.collect()}
     assert got == {**{g: (g * 7, g * 14) for g in range(1, 5)}, 9: (0, 1)}
+
+
+def test_rows_with_swapped_nulls_collide(spark):
+    from scorebook.operators.dedup import key_collisions
+    rows = [("a", None, 1, [None, 1]), ("a", 1, None, [None, 1]), ("b", 1, 1, [None, 1]), ("b", 1, 1, [1, None]), ("c", 1, 1, None), ("c", 1, 1, None)]
+    df = spark.createDataFrame(rows, "id string, x int, y int, z array<int>")
+    assert sorted(tuple(r) for r in key_collisions(df, ["id"]).collect()) == [("a", 2, 2), ("b", 2, 2)]

@@ -77,3 +77,24 @@ def test_replayed_batch_does_not_double_totals(spark, scratch):
     write(later, 1)   # the same batch again, as after a failure before its commit
     got = sorted(tuple(r) for r in current_totals(spark, changelog).collect())
     assert got == [(1, 2025, 4, 3), (2, 2025, 1, 0)]
+
+
+def test_compacted_totals_stay_the_same(spark, scratch):
+    from scorebook.streaming.totals import _changes, _write_batch, compact_totals
+    changelog = os.path.join(scratch, "changelog")
+    write = _write_batch(changelog)
+    schema = "id bigint, year int, G bigint, H bigint"
+    batches = [spark.createDataFrame(rows, schema) for rows in (
+        [(1, 2025, 3, 2), (2, 2025, 1, 0)], [(1, 2025, 4, 3)], [(3, 2025, 1, 1)], [(2, 2025, 2, 0)])]
+    for i, batch in enumerate(batches[:3]):
+        write(batch, i)
+    before = sorted(tuple(r) for r in current_totals(spark, changelog).collect())
+    compact_totals(spark, changelog)
+    compact_totals(spark, changelog)
+    assert sorted(tuple(r) for r in current_totals(spark, changelog).collect()) == before
+    assert _changes(spark, changelog).count() == 3   # one row per key of batches 0 and 1, and batch 2
+    write(batches[1], 1)   # replayed after it was folded
+    write(batches[3], 3)
+    compact_totals(spark, changelog)
+    got = sorted(tuple(r) for r in current_totals(spark, changelog).collect())
+    assert got == [(1, 2025, 4, 3), (2, 2025, 2, 0), (3, 2025, 1, 1)]
