@@ -107,11 +107,14 @@ def with_next(docs: DataFrame) -> DataFrame:
     known = docs.where("doc_id is not null")
     blocks = min(MAX_BLOCKS, known.count() // BLOCK_ROWS + 1)
     cuts = known.approxQuantile("doc_id", [i / blocks for i in range(1, blocks)], 0.2 / blocks) if blocks > 1 else []
-    splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
-    split = Bucketizer(splits=splits, inputCol="place", outputCol="bucket")
     # Rows without an id come last, in the block of the smallest ids.
-    placed = (split.transform(docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("double"), F.lit(splits[0])).alias("place")))
-              .select("doc_id", "text", (-F.col("bucket")).cast("int").alias("block"), rank.alias("rank")))
+    placed = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("double"), F.lit(-float("inf"))).alias("place"))
+    if cuts:
+        splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
+        placed = Bucketizer(splits=splits, inputCol="place", outputCol="bucket").transform(placed)
+    else:
+        placed = placed.withColumn("bucket", F.lit(0))
+    placed = placed.select("doc_id", "text", (-F.col("bucket")).cast("int").alias("block"), rank.alias("rank"))
     first = saved(placed.groupBy("block").agg(F.min("rank").alias("rank")), "first")
     chain = Window.orderBy("block")
     lender = first.select(F.coalesce(F.lag("block").over(chain), F.max("block").over(Window.partitionBy())).alias("to"), "block", "rank")

@@ -124,6 +124,14 @@ def test_edited_texts_follow_descending_ids(spark):
         assert (row.n_chars, row.edited_sha256) == (len(text), hashlib.sha256((text[: len(text) - n] + after[:n]).encode()).hexdigest())
 
 
+@pytest.mark.parametrize("ids", [[], [7], range(200), [None] * 3], ids=["none", "one", "few", "without ids"])
+def test_edited_texts_of_small_tables(spark, ids):
+    rows = [(i, f"made up text {n} " * 9) for n, i in enumerate(ids)]
+    got = edited_likeness(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_chars) for r in got) == sorted((i or 0, len(t)) for i, t in rows)
+    assert all(r.near_edited is not None and r.near_next is not None for r in got)
+
+
 def test_block_tables_find_all_within_the_radius(spark):
     rng = random.Random(3)
     signed = lambda x: x - (1 << 64) if x >> 63 else x
