@@ -9,7 +9,7 @@ pipeline back by more than a step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.llm import language, neardup, packing, quality
@@ -37,14 +37,17 @@ def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id.
+    """Keep one row of each group of near duplicates, the one with the smallest id.
 
-    Of rows that repeat an id one stays; rows without an id all do.
+    Rows are told apart by their texts, whether they share an id or have none; texts without words all stay.
     """
-    kept = neardup.near_duplicates(docs, percent=80).where("kept and doc_id is not null").select("doc_id").distinct()
-    copies = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    first = docs.join(saved(kept, "kept"), "doc_id").withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
-    return first.select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("tie"))
+    # Written once, so that every later step sees the same row numbers.
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), order.alias("order"), F.struct("*").alias("doc")), "rows")
+    groups = neardup.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), percent=80)
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "order"), "row")
+    kept = members.groupBy("component_id").agg(F.min(F.struct("order", "row")).alias("first")).select("first.row")
+    return rows.join(saved(kept, "kept"), "row").select("doc.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

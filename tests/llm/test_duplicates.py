@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import one_of_each_group
 from scorebook.llm.components import components
 from scorebook.llm.neardup import near_duplicates
 from scorebook.llm.simhash import edited_likeness, fingerprints, within_radius
@@ -53,6 +54,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted((r.component_id is None, r.kept) for r in got if r.doc_id is None) == [(False, False), (True, True)]
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(1, a), (1, b), (1, ""), (2, a), (0, b + " end"), (None, c), (None, c), (None, a), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.lit("x"))
+    got = one_of_each_group(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in got.collect()), key=str) == sorted([(1, a), (0, b + " end"), (None, c), (1, ""), (3, None)], key=str)
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
