@@ -9,8 +9,9 @@
    A task returns only a spanning forest of its links, never the pairs.
 4. The forests are merged into groups.
 
-With 16 bands of 5 slots a pair at the similarity of 0.85 is missed once in 12,000
-times, a more similar pair less often.
+The bands follow from the similarity asked for.  A pair at exactly 0.85 is missed once in
+12,000 times (16 bands of 5 slots) and one at 0.80 once in 38,000 (20 bands of 4), a more
+similar pair less often.
 """
 
 from __future__ import annotations
@@ -26,24 +27,38 @@ from scorebook.llm.components import Forest, components
 from scorebook.llm.staging import remember_only, saved, table
 from scorebook.llm.superminhash import SLOTS, forget_words, mix, shingles, signature
 
-ROWS = 5  # slots in a band
+ROWS = (5, 4, 2, 1)  # slots that a band may have; fewer find less similar pairs and compare more
+MISSED = 1e-4  # share of the pairs at the threshold that may never meet
 BLOCK_SHINGLES = 250_000  # shingles of a bucket that one block holds
 
 
-def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    remember_only(forget_words)
-    for batch in batches:
-        sizes, keys = [], []
-        for text in batch["text"]:
-            items = shingles(text.as_py())
-            sizes.append(len(items))
-            key = np.zeros(SLOTS // ROWS, np.uint64)
-            for column in signature(items).reshape(-1, ROWS).T:
-                key = mix(key * np.uint64(0x9E3779B97F4A7C15) + column)
-            keys.append(key.view(np.int64) if len(items) else None)
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["text_key"], pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-            ["doc_id", "text_key", "n_shingles", "bands"])
+def missed(percent: int, rows: int) -> float:
+    """Chance that a pair of that similarity shares no band of ``rows`` slots."""
+    return (1 - (percent / 100) ** rows) ** (SLOTS // rows)
+
+
+def band_rows(percent: int) -> int:
+    """The most slots a band can have for ``MISSED`` to hold at that similarity, or else one."""
+    return next((rows for rows in ROWS if missed(percent, rows) <= MISSED), ROWS[-1])
+
+
+def _band_keys(rows: int):
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remember_only(forget_words)
+        for batch in batches:
+            sizes, keys = [], []
+            for text in batch["text"]:
+                items = shingles(text.as_py())
+                sizes.append(len(items))
+                key = np.zeros(SLOTS // rows, np.uint64)
+                for column in signature(items).reshape(-1, rows).T:
+                    key = mix(key * np.uint64(0x9E3779B97F4A7C15) + column)
+                keys.append(key.view(np.int64) if len(items) else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["text_key"], pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+                ["doc_id", "text_key", "n_shingles", "bands"])
+
+    return keyed
 
 
 def intersections(sets: list[np.ndarray]) -> Iterator[np.ndarray]:
@@ -92,7 +107,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     columns are ignored.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.unhex(F.md5("text")))
-    signed = saved(texts.mapInArrow(_band_keys, "doc_id long, text_key binary, n_shingles long, bands array<long>"), "signed")
+    signed = saved(texts.mapInArrow(_band_keys(band_rows(percent)), "doc_id long, text_key binary, n_shingles long, bands array<long>"), "signed")
 
     worded = signed.where("n_shingles > 0 and doc_id is not null")
     nodes = saved(worded.groupBy("text_key").agg(

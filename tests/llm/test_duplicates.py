@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import one_of_each_group
 from scorebook.llm.components import components
-from scorebook.llm.neardup import near_duplicates
+from scorebook.llm.neardup import band_rows, missed, near_duplicates
 from scorebook.llm.simhash import edited_likeness, fingerprints, within_radius
 from scorebook.llm.superminhash import SLOTS, shingles, signature
 from scorebook.llm.vectordup import near_vectors
@@ -54,6 +54,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted((r.component_id is None, r.kept) for r in got if r.doc_id is None) == [(False, False), (True, True)]
 
 
+def test_bands_suit_the_threshold(spark):
+    assert all(missed(p, band_rows(p)) <= 1e-4 for p in (50, 70, 80, 85, 90))
+    # Made-up texts at exactly 0.8 that agree in no five neighbouring slots of a band.
+    words = [f"7965w{i}" for i in range(94)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:84] + [f"7965x{i}" for i in range(10)]))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=80).collect()
+    assert [r.component_id for r in got] == [1, 1]
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
     rows = [(1, a), (1, b), (1, ""), (2, a), (0, b + " end"), (None, c), (None, c), (None, a), (3, None)]
