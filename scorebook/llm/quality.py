@@ -50,7 +50,8 @@ def fit(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def train(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """Weights learned from ``labels`` (``doc_id``, ``quality`` 0 or 1), ``SAMPLE`` of them at most.
 
-    The sample is the same on every run.  Without labels every document gets even odds.
+    The sample is the same on every run.  An id counts once, however many rows or labels it
+    has; labels that disagree are averaged.  Without labels every document gets even odds.
     """
     known = (labels.where("doc_id is not null and quality is not null").select("doc_id", F.col("quality").cast("double").alias("quality"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE))
@@ -59,7 +60,9 @@ def train(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     def shapes(texts: pa.Array) -> pa.Array:
         return pa.array([shape(t.as_py()) for t in texts], pa.list_(pa.float64()))
 
-    rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select(shapes("text").alias("x"), "quality").toArrow()
+    labelled = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("doc_id", F.xxhash64("text").alias("tie"), shapes("text").alias("x"), "quality")
+    # An id that many rows share counts once, with one of its texts.
+    rows = labelled.groupBy("doc_id").agg(F.min_by("x", "tie").alias("x"), F.avg("quality").alias("quality")).toArrow()
     if not len(rows):
         return np.zeros(_WIDTH)
     scale, w = fit(np.array(rows["x"].to_pylist()), rows["quality"].to_numpy())

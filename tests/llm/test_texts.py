@@ -150,6 +150,14 @@ def test_quality_of_held_out_texts(spark):
     assert quality.rate_quality(docs.limit(0), quality.train(docs, labels.limit(0))).count() == 0
 
 
+def test_an_id_counts_once_in_training(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(quality, "fit", lambda x, y: fitted.append((len(x), sorted(y))) or (np.ones(12), np.zeros(12)))
+    docs = spark.createDataFrame([(1, f"made up {i}") for i in range(500)] + [(2, "other"), (3, None)], "doc_id long, text string")
+    quality.train(docs, spark.createDataFrame([(1, 1), (2, 0), (3, 0), (3, 1)], "doc_id long, quality int"))
+    assert fitted == [(3, [0, 0.5, 1])]
+
+
 def test_sparse_sections_lean_on_their_site(spark):
     weights = np.zeros(12)
     weights[2] = 1.0  # made-up evidence: the number of characters in one word
