@@ -3,7 +3,8 @@
 The terms of a text are its pairs of neighbouring words.  Each term hashes to 128
 bits and votes on every bit of the fingerprint, for it where its own bit is set and
 against it elsewhere, with a weight that follows the length of the words; pairs of
-short, common words say little.  Texts that share most terms agree in most bits.
+short, common words say little.  Long strings, and scripts that may not part words by
+spaces, are cut into overlapping runs of characters, which count as words.  Texts that share most terms agree in most bits.
 
 Votes are counted four to a 64-bit number: the number's four 16-bit lanes add up side
 by side, and long texts are counted in parts that cannot overflow a lane.
@@ -24,6 +25,8 @@ HALVES = 2  # 64-bit parts of a fingerprint
 BITS = 64 * HALVES
 HEAVIEST = 15  # the largest weight of a term
 PART = 2048  # terms counted together: PART * HEAVIEST fits a lane and leaves the sign bit alone
+LONGEST = 20  # characters of a word that stays whole
+RUN = 3  # characters in a run
 BLOCK_ROWS = 500  # documents that stand in order in one block
 MAX_BLOCKS = 10_000  # bounds what one task orders when blocks are chained
 
@@ -38,7 +41,7 @@ def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
     fingerprints; a NULL, empty or blank text has all bits unset.
     """
     words = F.split(F.lower(F.coalesce("text", F.lit(""))), "[\\s,.]+")
-    pairs = (texts.select(*keys, words.alias("a")).withColumn("b", F.slice("a", 2, F.size("a")))
+    pairs = (texts.select(*keys, _runs(words).alias("a")).withColumn("b", F.slice("a", 2, F.size("a")))
              .select(*keys, F.posexplode(F.arrays_zip("a", "b")).alias("at", "pair")))
     hashed = pairs.select(
         *keys, F.floor(F.col("at") / PART).alias("part"),
@@ -52,6 +55,13 @@ def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
     return totals.select(*keys, F.array(*(_signs(F.col("n"), i) for i in range(HALVES))).alias("fingerprint"))
 
 
+def _runs(words: Column) -> Column:
+    """``words`` with those cut up that are long or whose characters mostly take three bytes, as Chinese or Thai ones do."""
+    cut = lambda w: (F.length(w) > LONGEST) | (F.octet_length(w) > 2 * F.length(w))
+    pieces = F.transform(words, lambda w: F.when(cut(w), F.split(w, "")).otherwise(F.array(w)))
+    return F.flatten(F.transform(pieces, lambda p: F.transform(p, lambda _, i: F.concat_ws("", F.slice(p, i + 1, F.lit(RUN))))))
+
+
 def _signs(votes: Column, half: int) -> Column:
     """The bits of one half that more than half of all weight votes for."""
     return F.reduce(F.reverse(F.slice(votes, 64 * half + 2, 64)), F.lit(0).cast("long"),

@@ -151,6 +151,15 @@ def test_edited_texts_of_small_tables(spark, ids):
     assert all(r.near_edited is not None and r.near_next is not None for r in got)
 
 
+@pytest.mark.parametrize("first, kinds", [(0x4E00, 2000), (0x0E01, 46), (ord("a"), 26)], ids=["Han", "Thai", "Latin"])
+def test_edited_texts_without_spaces_stay_alike(spark, first, kinds):
+    rng = random.Random(4)
+    # Made-up strings of random characters.
+    rows = [(i, "".join(chr(first + rng.randrange(kinds)) for _ in range(600))) for i in range(20)]
+    got = edited_likeness(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert np.mean([r.near_edited for r in got]) > 0.65 > 0.55 > np.mean([r.near_next for r in got])
+
+
 def test_block_tables_find_all_within_the_radius(spark):
     rng = random.Random(3)
     signed = lambda x: x - (1 << 64) if x >> 63 else x
