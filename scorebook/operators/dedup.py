@@ -22,22 +22,23 @@ def last_per_key(df: DataFrame, keys, lead=()) -> DataFrame:
     """One row per ``keys`` plus ``colliding``, true when the key's rows differ.
 
     The survivor sorts last by ``lead`` then by every other column in order.
-    A key whose smallest and largest rows differ is held by several
-    different rows.  Both come from ``max`` and ``min`` over a struct in one
-    grouped aggregate, so each map task pre-reduces its rows before the
-    shuffle and a key held by millions of rows never meets in one task.
+    It comes from ``max`` over a struct, in a grouped aggregate, so each map
+    task pre-reduces its rows before the shuffle and a key held by millions of
+    rows never meets in one task.  Of the other rows only the smallest and the
+    largest hash travel: they differ when the rows do.
     """
     keys = tuple(keys)
     lead = [c for c in lead if c in df.columns]
     rest = [c for c in df.columns if c not in keys and c not in lead]
     order = lead + rest
     packed = F.struct(*[F.col(_q(c)).alias(f"c{i}") for i, c in enumerate(order)])
+    digest = row_hash(df, order)
     agg = df.groupBy(*[F.col(_q(k)) for k in keys]).agg(
-        F.max(packed).alias("last"), F.min(packed).alias("first"))
+        F.max(packed).alias("last"), F.min(digest).alias("low"), F.max(digest).alias("high"))
     return agg.select(
         *[F.col(_q(c)) if c in keys else F.col("last").getField(f"c{order.index(c)}").alias(c)
           for c in df.columns],
-        (F.col("last") != F.col("first")).alias("colliding"),
+        (F.col("low") != F.col("high")).alias("colliding"),
     )
 
 
@@ -46,18 +47,25 @@ def keep_last_per_key(df: DataFrame, keys, lead=()) -> DataFrame:
     return last_per_key(df, keys, lead).drop("colliding")
 
 
-def row_hash(df: DataFrame, columns) -> Column:
+def row_hash(df: DataFrame, columns, types: StructType | None = None) -> Column:
     """128 bits that equal rows share and different rows do not.
 
     Hashing skips NULLs, so which columns are NULL is hashed too; nested values
-    are hashed as JSON text, which shows theirs.
+    are hashed as JSON text, which shows theirs.  With ``types``, values are cast
+    to these first and a column that ``df`` lacks counts as NULL, so that rows of
+    two tables compare by their hashes.
     """
-    parts = []
+    values, nulls = [], [F.lit("")]
     for c in columns:
-        nested = isinstance(df.schema[c].dataType, (ArrayType, MapType, StructType))
-        parts.append(F.to_json(F.struct(_q(c)), {"ignoreNullFields": "false"}) if nested else F.col(_q(c)))
-    nulls = F.concat(F.lit(""), *[F.isnull(F.col(_q(c))).cast("int").cast("string") for c in columns])
-    return F.struct(F.xxhash64(nulls, *parts).alias("a"), F.xxhash64(F.lit(1), nulls, *parts).alias("b"))
+        kind = (types or df.schema)[c].dataType
+        value = F.col(_q(c)) if c in df.columns else F.lit(None)
+        value = value.cast(kind) if types else value
+        nulls.append(F.isnull(value).cast("int").cast("string"))
+        nested = isinstance(kind, (ArrayType, MapType, StructType))
+        values.append(F.to_json(F.struct(value.alias("v")), {"ignoreNullFields": "false"}) if nested else value)
+    missing = F.concat(*nulls)
+    return F.struct(F.xxhash64(missing, *values).alias("a"),
+                    F.xxhash64(F.lit(1), missing, *values).alias("b"))
 
 
 def key_collisions(df: DataFrame, keys) -> DataFrame:

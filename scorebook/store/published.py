@@ -10,7 +10,8 @@ Publishing a DataFrame into a slice:
    last by ``ingested_at`` (when present) and then by every other column.
    Keys held by several *different* rows are counted and reported; nothing
    is dropped silently.  Rows with a NULL ``year`` or ``id`` are rejected.
-2. Compare with the stored slice in one left join on the key.  A key that is
+2. Compare with the stored slice in one left join on the key, to which the
+   stored side brings its keys and a hash of each row.  A key that is
    not stored is *new*; a stored key whose row differs in any incoming column
    is *changed*.  The comparison is null-safe, so a change to or from NULL
    counts; a column the store lacks counts as NULL there, and columns only
@@ -38,14 +39,14 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scorebook.operators.dedup import last_per_key
+from scorebook.operators.dedup import last_per_key, row_hash
 from scorebook.store.workspace import (
     folders, fresh_dir, has_files, make_dirs, read_text, remove_own, write_text)
 
@@ -72,6 +73,8 @@ class PublishReport:
     years_rewritten: int = 0
     colliding_keys: int = 0
     partitions_rewritten: int = 0
+    # Per year with new or changed rows: (new, changed).
+    by_year: dict[int, tuple[int, int]] = field(default_factory=dict)
 
     @property
     def rows_written(self) -> int:
@@ -150,38 +153,45 @@ def one_per_key(df: DataFrame, lead=("ingested_at",), keys=KEY) -> DataFrame:
 
 
 def change_set(incoming: DataFrame, stored: DataFrame | None, null_safe: bool = True,
-               ignore=(), keep_unchanged: bool = False, keys=KEY) -> DataFrame:
+               ignore=(), keep_unchanged: bool = False, keys=KEY, latest=None) -> DataFrame:
     """Incoming rows (one per key) that are new or differ from the stored row.
 
     Adds ``change_kind``: ``new`` or ``changed``.  Columns in ``ignore`` are
     carried but not compared.  With ``keep_unchanged`` every incoming row is
     returned, unchanged ones with a NULL ``change_kind``.  With
-    ``null_safe=False`` a change to or from NULL alone is not seen.
+    ``null_safe=False`` a change to or from NULL alone is not seen.  With
+    ``latest``, a list of columns, a stored row is changed only by one that
+    sorts after it by these and then by the others (see ``one_per_key``).
+
+    Only keys and row hashes of the stored side are shuffled, unless one of
+    the last two options needs its values.
     """
     keys = tuple(keys)
     cols = [c for c in incoming.columns if c not in keys and c not in ignore]
     if stored is None:
         return incoming.withColumn("change_kind", F.lit("new"))
-    present = set(stored.columns)
-    old = stored.select(
-        *[_q(k) for k in keys],
-        F.lit(True).alias("__stored"),
-        *[_q(c).alias(f"__old_{i}") for i, c in enumerate(cols) if c in present],
-    )
-    diffs = []
-    for i, c in enumerate(cols):
-        new_c = _q(c)
-        if c in present:
-            old_c = F.col(f"__old_{i}")
-            diffs.append(~new_c.eqNullSafe(old_c) if null_safe
-                         else F.coalesce(new_c != old_c, F.lit(False)))
-        elif null_safe:
-            diffs.append(new_c.isNotNull())
-    differs = reduce(lambda a, b: a | b, diffs) if diffs else F.lit(False)
-    joined = incoming.join(old, list(keys), "left")
-    kind = (F.when(F.col("__stored").isNull(), F.lit("new"))
-             .when(differs, F.lit("changed")))
-    out = joined.withColumn("change_kind", kind)
+    types = _joint_schema(incoming, stored, "documents")
+    by_hash = null_safe and latest is None
+
+    def values(df):
+        return [(_q(c) if c in df.columns else F.lit(None)).cast(types[c].dataType).alias(c) for c in cols]
+
+    old = stored.select(*[_q(k) for k in keys], (
+        row_hash(stored, cols, types) if by_hash else F.struct(F.lit(True).alias("stored"), *values(stored))
+    ).alias("__old"))
+    if by_hash:
+        differs = row_hash(incoming, cols, types) != F.col("__old")
+    elif latest is None:
+        pairs = zip(cols, values(incoming))
+        differs = reduce(lambda a, b: a | b, [
+            F.coalesce(new != F.col("__old").getField(c), F.lit(False)) for c, new in pairs], F.lit(False))
+    else:
+        new = dict(zip(cols, values(incoming)))
+        order = [c for c in latest if c in cols] + [c for c in cols if c not in latest]
+        differs = (F.struct(*[new[c] for c in order])
+                   > F.struct(*[F.col("__old").getField(c).alias(c) for c in order]))
+    kind = F.when(F.col("__old").isNull(), F.lit("new")).when(differs, F.lit("changed"))
+    out = incoming.join(old, list(keys), "left").withColumn("change_kind", kind)
     if not keep_unchanged:
         out = out.where(F.col("change_kind").isNotNull())
     return out.select(*[_q(c) for c in incoming.columns], "change_kind")
@@ -288,7 +298,7 @@ def _warn_collisions(n: int, container: str, data_type: str) -> None:
 
 def publish(spark: SparkSession, df: DataFrame, target: str, container: str, data_type: str,
             lead=("ingested_at",), null_safe: bool = True, extra_keys=(),
-            within=None) -> PublishReport:
+            within=None, years=None, keep_latest: bool = False) -> PublishReport:
     """Write the new and changed documents of ``df`` into one slice.
 
     Returns the counts of new and changed rows, years rewritten and keys held
@@ -306,6 +316,14 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
     computed from the key (the daily documents' ids contain their date).
     A slice keeps the levels it was first written with.
 
+    ``years`` says which years ``df`` holds: only these are read from the store
+    for the comparison, and a row of another year is an error.
+
+    With ``keep_latest`` a stored document is replaced only by one that sorts
+    after it in the order that chooses among rows of one key.  What is stored then
+    doesn't depend on how rows were dealt to publishes, in which order they came,
+    or whether some came again.
+
     Into an empty slice every row is new, so the rows are written in one job
     that also counts them and fails before committing on a NULL key.
     Otherwise the change set is staged and counted first, then only the
@@ -320,8 +338,14 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
         raise ValueError(f"documents for {what} have a column {PART!r}, which the store uses")
     path = ensure_slice(spark, target, container, data_type)
     _finish_interrupted(spark, path)
+    if years is not None:
+        other = F.lit(f"documents for {what} of a year that was not announced")
+        df = df.where(F.when(F.col("year").isNull() | F.col("year").isin(list(years)), F.lit(True))
+                       .otherwise(F.raise_error(other).cast("boolean")))
     keyed = one_per_key(df, lead, keys)
     raw = read_slice(spark, target, container, data_type, keep_part=True)
+    if raw is not None and years is not None:
+        raw = raw.where(F.col("year").isin(list(years)))
     stored = raw.drop(PART) if raw is not None and PART in raw.columns else raw
     if raw is not None and (PART in raw.columns) != (within is not None):
         raise ValueError(f"{what} is stored {'with' if PART in raw.columns else 'without'} a "
@@ -351,11 +375,13 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
         _raise_key_errors(lambda: written.parquet(path), what)
         m = seen.get
         _warn_collisions(m["colliding"], container, data_type)
+        # No column is read for this, only the row counts that the files record.
+        per_year = read_slice(spark, target, container, data_type).groupBy("year").count().collect() if m["rows"] else []
         return PublishReport(container, data_type, m["rows"], 0, len(m["years"]), m["colliding"],
-                             len(m["parts"]))
+                             len(m["parts"]), {r["year"]: (r["count"], 0) for r in per_year})
 
     marked = change_set(keyed, stored, null_safe, ignore=("colliding",), keep_unchanged=True,
-                        keys=keys)
+                        keys=keys, latest=list(lead) if keep_latest else None)
     staging = fresh_dir(spark, f"staging-{container}-{data_type}")
     try:
         # One job stages the change set together with the keys held by
@@ -375,19 +401,24 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
         rows_changed = sum(r["rows"] for r in summary if r["change_kind"] == "changed")
         touched = sorted({(r["year"], r[PART]) for r in summary if r["change_kind"] is not None},
                          key=str)
-        years = sorted({y for y, _ in touched})
-        report = PublishReport(container, data_type, rows_new, rows_changed, len(years), n_collide,
-                               len(touched))
-        if not years:
+        changed_years = sorted({y for y, _ in touched})
+
+        def rows_of(year, kind):
+            return sum(r["rows"] for r in summary if (r["year"], r["change_kind"]) == (year, kind))
+
+        report = PublishReport(container, data_type, rows_new, rows_changed, len(changed_years), n_collide,
+                               len(touched),
+                               {y: (rows_of(y, "new"), rows_of(y, "changed")) for y in changed_years})
+        if not touched:
             return report
         fresh = (marked_rows.where(F.col("change_kind").isNotNull())
                             .drop("colliding", "change_kind"))
-        kept = stored.where(F.col("year").isin(years))
+        kept = stored.where(F.col("year").isin(changed_years))
         if within is not None:
             # Filters on the partition columns, so only touched folders are read.
             in_touched = reduce(lambda a, b: a | b, [
                 (F.col("year") == F.lit(y)) & (F.col(PART) == F.lit(p)) for y, p in touched])
-            kept = raw.where(F.col("year").isin(years)).where(in_touched).drop(PART)
+            kept = raw.where(F.col("year").isin(changed_years)).where(in_touched).drop(PART)
         kept = kept.join(fresh.select(*[_q(k) for k in keys]), list(keys), "left_anti")
         merged = kept.unionByName(fresh, allowMissingColumns=True)
         merged = merged.select(*[_q(c) for c in fresh.columns],

@@ -9,6 +9,7 @@ from datetime import date, datetime
 import pytest
 
 from scorebook.store.published import (
+    PART,
     change_set,
     decode_epoch_day,
     one_per_key,
@@ -178,16 +179,57 @@ def test_month_level_rewrites_only_the_changed_month(spark, scratch):
     month = F.month("date")
     first = publish(spark, docs, scratch, "batter", "daily", within=month)
     assert first.partitions_rewritten > first.years_rewritten
-    files = sorted(glob.glob(os.path.join(scratch, "batter", "daily", "year=*", "part=*", "*.parquet")))
-    others = {f: os.path.getmtime(f) for f in files if "year=2020/part=5/" not in f}
+    files = sorted(glob.glob(os.path.join(scratch, "batter", "daily", "year=*", f"{PART}=*", "*.parquet")))
+    may = f"year=2020/{PART}=5/"
+    others = {f: os.path.getmtime(f) for f in files if may not in f}
+    assert others and len(others) < len(files)
     changed = docs.withColumn("H", F.when((F.col("year") == 2020) & (F.month("date") == 5),
                                           F.col("H") + 1).otherwise(F.col("H")))
     report = publish(spark, changed, scratch, "batter", "daily", within=month)
     assert (report.years_rewritten, report.partitions_rewritten) == (1, 1)
-    assert {f: os.path.getmtime(f) for f in files if "year=2020/part=5/" not in f} == others
+    assert {f: os.path.getmtime(f) for f in files if may not in f} == others
     stored = read_slice(spark, scratch, "batter", "daily")
-    assert "part" not in stored.columns
+    assert PART not in stored.columns
     assert stored.count() == docs.select("year", "id").distinct().count()
     assert publish(spark, changed, scratch, "batter", "daily", within=month).rows_written == 0
     with pytest.raises(ValueError, match="level below year"):
         publish(spark, changed, scratch, "batter", "daily")
+
+
+def test_only_announced_years_are_compared(spark, scratch):
+    old = ("old_doc", 4, date(2023, 5, 1), 3, 0.3, datetime(2023, 5, 1), 2023)
+    publish(spark, _docs(spark, [_row(1, 1, 1, 0.5, 10), old]), scratch, "batter", "daily")
+    report = publish(spark, _docs(spark, [_row(1, 1, 2, 0.5, 10), _row(2, 1, 2, 0.5, 10)]), scratch,
+                     "batter", "daily", years=[2024])
+    assert report.by_year == {2024: (1, 1)}
+    assert len(_stored(spark, scratch)) == 3
+    with pytest.raises(Exception, match="not announced"):
+        publish(spark, _docs(spark, [old]), scratch, "batter", "daily", years=[2024])
+
+
+def test_keep_latest_does_not_depend_on_order_or_repeats(spark, scratch):
+    rows = [_row(1, 1, 1, 0.25, 10), _row(1, 1, None, None, 12), _row(1, 1, 2, 0.5, 12), _row(2, 2, 0, None, 9)]
+    want = sorted(tuple(r)[:-1] for r in one_per_key(_docs(spark, rows)).select(
+        "id", "player_id", "date", "H", "gameAVG", "ingested_at", "year", "colliding").collect())
+    for name, batches in (("forwards", [[0], [1], [2], [3]]), ("backwards", [[3], [2], [1], [0]]),
+                          ("replayed", [[2, 3], [0, 1], [2, 3], [0, 1]])):
+        target = os.path.join(scratch, name)
+        for batch in batches:
+            last = publish(spark, _docs(spark, [rows[i] for i in batch]), target, "batter", "daily", keep_latest=True)
+        assert _stored(spark, target) == want, name
+    assert last.rows_written == 0
+
+
+def test_wider_stored_types_are_no_change(spark, scratch):
+    docs = _docs(spark, [_row(1, 1, 1, 0.5, 10), _row(2, 1, None, None, 10)])
+    publish(spark, docs, scratch, "batter", "daily")
+    narrow = docs.withColumn("H", docs.H.cast("int"))
+    assert publish(spark, narrow, scratch, "batter", "daily").rows_written == 0
+
+
+def test_stored_side_of_the_comparison_sends_no_values(spark, scratch):
+    docs = _docs(spark, [_row(1, 1, 1, 0.5, 10)])
+    publish(spark, docs, scratch, "batter", "daily")
+    plan = change_set(docs, read_slice(spark, scratch, "batter", "daily"))._jdf.queryExecution()
+    joined = [line for line in plan.optimizedPlan().toString().splitlines() if "__old" in line and "Project" in line]
+    assert any("xxhash64" in line for line in joined)
