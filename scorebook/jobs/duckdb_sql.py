@@ -62,8 +62,17 @@ SELECT * FROM (VALUES ('versus', 0::BIGINT, 0::BIGINT), ('player_pitcher', 0::BI
   AS t(data_type, rows_written, years_rewritten)
 """
 
+STATS_JOB_RERUN = """
+SELECT container, data_type, 0::BIGINT AS rows_written, 0::BIGINT AS years_rewritten
+FROM (VALUES ('fielder', 'yearly'), ('runner', 'yearly'), ('team', 'batter'), ('team', 'pitcher'), ('team', 'fielder'),
+             ('team', 'runner'), ('batter', 'yearly'), ('batter', 'daily'), ('batter', 'situation'),
+             ('pitcher', 'yearly'), ('pitcher', 'daily'), ('pitcher', 'situation'), ('consolidated', 'batter'),
+             ('consolidated', 'pitcher')) AS t(container, data_type)
+"""
+
 TABLES: dict[str, str] = {
     "stats_job": STATS_JOB,
+    "stats_job_rerun": STATS_JOB_RERUN,
     "matchup_job": MATCHUP_JOB,
     "matchup_job_rerun": MATCHUP_JOB_RERUN,
 }

@@ -41,6 +41,16 @@ def stats_job(spark: SparkSession, root: str) -> DataFrame:
     return stored_summary(spark, target, STATS_SLICES)
 
 
+def stats_job_rerun(spark: SparkSession, root: str) -> DataFrame:
+    """Run the job twice into a new store; what the second run wrote per slice."""
+    target = fresh_dir(spark, "store")
+    run_stats_job(spark, root, target)
+    second = run_stats_job(spark, root, target)
+    return spark.createDataFrame(
+        [(r.container, r.data_type, r.rows_written, r.years_rewritten) for r in second],
+        "container string, data_type string, rows_written bigint, years_rewritten bigint")
+
+
 def main(argv=None) -> int:
     args = parse_args("scorebook.jobs.stats", argv)
     spark = job_session("scorebook-jobs-stats")

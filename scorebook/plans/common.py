@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,9 +96,10 @@ def situation_documents(splits: DataFrame, classifier: Column) -> DataFrame:
 def assemble_season(first: DataFrame, *fragments: DataFrame) -> DataFrame:
     """One wide season table from fragments that each hold some of its columns.
 
-    Every row of ``first`` is kept, repeats included; the others hold at most one
-    row per ``(id, year)``, so nothing multiplies.  A column that two fragments
-    share, other than the key, is an error.
+    ``first`` decides which records exist, repeats included.  A record gains the
+    columns of the row with its ``(id, year)`` in each other fragment, NULL where
+    there is none; several such rows give one record per combination.  A column
+    that two fragments share, other than the key, is an error.
     """
     seen = set(first.columns)
     for fragment in fragments:
@@ -106,3 +109,13 @@ def assemble_season(first: DataFrame, *fragments: DataFrame) -> DataFrame:
         seen.update(columns)
         first = first.join(fragment, ["id", "year"], "left")
     return first
+
+
+def season_records(**fragments: list[DataFrame]) -> DataFrame:
+    """The assembled season records of several roles in one table, told apart by ``role``.
+
+    ``season_records(batter=[...], pitcher=[...])``; a column that no fragment of a
+    role has is NULL there.
+    """
+    roles = [assemble_season(*parts).select(F.lit(role).alias("role"), "*") for role, parts in fragments.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), roles)

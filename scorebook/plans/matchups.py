@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.functions import with_id_last
+from scorebook.functions import rounded_ratio, with_id_last
 from scorebook.sources import read_table
 
 
@@ -32,6 +32,14 @@ def batter_directory(matchups: DataFrame) -> DataFrame:
     return _directory(matchups, "batter")
 
 
+def career_records(matchups: DataFrame) -> DataFrame:
+    """Sums and average of every pitcher-batter pair over all seasons, whatever their names and teams."""
+    counts = ("PA", "AB", "H", "HR", "BB", "SO")
+    pairs = matchups.groupBy("pitcher_id", "batter_id").agg(
+        F.count_distinct("year").alias("seasons"), *[F.sum(c).alias(c) for c in counts])
+    return pairs.withColumn("AVG", rounded_ratio("H", "AB", 3))
+
+
 def matchup_documents(spark: SparkSession, root: str) -> DataFrame:
     """Pitcher-versus-batter season records as versus documents."""
     return versus_documents(read_table(spark, root, "matchups"))
@@ -45,3 +53,8 @@ def matchup_pitchers(spark: SparkSession, root: str) -> DataFrame:
 def matchup_batters(spark: SparkSession, root: str) -> DataFrame:
     """Directory of batters seen in matchup records."""
     return batter_directory(read_table(spark, root, "matchups"))
+
+
+def career_matchups(spark: SparkSession, root: str) -> DataFrame:
+    """Career record of every pitcher against every batter faced."""
+    return career_records(read_table(spark, root, "matchups"))

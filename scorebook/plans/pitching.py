@@ -17,6 +17,7 @@ from scorebook.functions import (
 )
 from scorebook.operators import approx_distinct_by, last_by
 from scorebook.plans.common import (
+    assemble_season,
     count_equal,
     handedness,
     player_positions,
@@ -59,6 +60,11 @@ def season_pitching_totals(games: DataFrame) -> DataFrame:
     return with_season(games).groupBy("id", "year").agg(*_totals_exprs())
 
 
+def season_pitching_rollup(games: DataFrame) -> DataFrame:
+    """Totals and last published ERA in one pass over the appearance log."""
+    return with_season(games).groupBy("id", "year").agg(_last_era(), *_totals_exprs())
+
+
 def season_decisions(games: DataFrame) -> DataFrame:
     """Per ``(id, year)``: wins, losses, saves, holds and winning percentage."""
     g = with_season(games).groupBy("id", "year").agg(*_decision_exprs())
@@ -124,18 +130,18 @@ def qualify_pitchers(season: DataFrame, teams: DataFrame) -> DataFrame:
                   .drop("team_G"))
 
 
-def pitcher_season_lines(seasons: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
+def pitcher_season_lines(seasons: DataFrame, games: DataFrame, teams: DataFrame,
+                         *fragments: DataFrame) -> DataFrame:
     """Season line of every pitcher-season record.
 
-    One row per season record.  Totals, decisions, outs and the last
+    One row per season record, which further ``fragments`` of the season tables may widen.  Totals, decisions, outs and the last
     published ERA come from one pass over the appearance log.  Numbers are
     zero-filled before and after the metrics, so a pitcher without games has
     ``G``, ``IP``, ``ERA`` and ``WHIP`` of 0 and one without walks ``K/BB`` 0.
     ``is_regulated`` is ``Y`` when innings reach the team's games played.
     """
-    base = seasons.withColumnsRenamed({"doubles": "2B", "triples": "3B"})
-    rollup = with_season(games).groupBy("id", "year").agg(_last_era(), *_totals_exprs())
-    lines = fill_zero(base.join(rollup, ["id", "year"], "left"))
+    base = assemble_season(seasons, *fragments).withColumnsRenamed({"doubles": "2B", "triples": "3B"})
+    lines = fill_zero(base.join(season_pitching_rollup(games), ["id", "year"], "left"))
     lines = fill_zero(pitching_metrics(lines)).drop("outs")
     lines = lines.withColumnRenamed("id", "player_id").withColumn("data_type", F.lit("yearly"))
     order = lines.columns

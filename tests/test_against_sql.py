@@ -4,14 +4,15 @@ import os
 
 import pytest
 
-from scorebook.plans import batting, collisions, current, fielding, matchups, pitching, teams
+from scorebook.plans import batting, collisions, current, fielding, form, leaders, matchups, pitching, players, teams
 from scorebook.plans.duckdb_sql import TABLES as PLAN_SQL
+from scorebook.plans.reports_sql import TABLES as REPORT_SQL
 from scorebook.sources import audit, roster
 from scorebook.sources.audit_sql import TABLES as AUDIT_SQL
 from scorebook.sources.roster_sql import TABLES as ROSTER_SQL
 from tests.compare import assert_same, duck
 
-TABLES = {**PLAN_SQL, **ROSTER_SQL, **AUDIT_SQL}
+TABLES = {**PLAN_SQL, **REPORT_SQL, **ROSTER_SQL, **AUDIT_SQL}
 
 BUILDERS = {
     **{n: getattr(batting, n) for n in (
@@ -29,6 +30,11 @@ BUILDERS = {
     "matchup_documents": matchups.matchup_documents,
     "matchup_pitchers": matchups.matchup_pitchers,
     "matchup_batters": matchups.matchup_batters,
+    "career_matchups": matchups.career_matchups,
+    "batter_recent_form": form.batter_recent_form,
+    "season_leaders": leaders.season_leaders,
+    "season_record_reconciliation": players.season_record_reconciliation,
+    "player_master": players.player_master,
     "document_id_collisions": collisions.document_id_collisions,
     "batter_current_season": current.batter_current_season,
     "input_column_audit": audit.input_column_audit,
