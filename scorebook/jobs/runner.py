@@ -53,6 +53,29 @@ def job_session(app_name: str) -> SparkSession:
     return spark
 
 
+def publish_all(spark: SparkSession, target: str, jobs, parallel: int = 4) -> list[PublishReport]:
+    """Publish ``(container, data_type, documents, options)`` jobs; reports come back in their order.
+
+    Up to ``parallel`` run at once as concurrent Spark jobs.  The first error
+    cancels those not yet started and propagates.
+    """
+    def one(container: str, data_type: str, documents: DataFrame, options: dict) -> PublishReport:
+        report = publish(spark, documents, target, container, data_type, **options)
+        log.info("published %s/%s: %s", container, data_type, report)
+        return report
+
+    if parallel <= 1:
+        return [one(*job) for job in jobs]
+    pool = ThreadPoolExecutor(max_workers=parallel, thread_name_prefix="publish")
+    try:
+        futures = [pool.submit(one, *job) for job in jobs]
+        for f in wait(futures, return_when=FIRST_EXCEPTION).done:
+            f.result()
+        return [f.result() for f in futures]
+    finally:
+        pool.shutdown(wait=True, cancel_futures=True)
+
+
 def run_slices(spark: SparkSession, root: str, target: str, slices, input_names,
                only=None, parallel: int = 4, by_month: bool = False) -> list[PublishReport]:
     """Build and publish each slice; reports come back in slice order.
@@ -65,8 +88,7 @@ def run_slices(spark: SparkSession, root: str, target: str, slices, input_names,
     rather than the whole season; a store keeps the layout it started with.
     Slices are independent, so up to ``parallel`` of them are published at
     once as concurrent Spark jobs; small slices then overlap with large
-    ones instead of waiting behind them.  The first error cancels slices
-    not yet started and propagates.  A rerun after a stop needs no
+    ones instead of waiting behind them.  A rerun after a stop needs no
     bookkeeping: slices already stored compare equal and write nothing, and
     a slice cut short is completed.
     """
@@ -78,23 +100,10 @@ def run_slices(spark: SparkSession, root: str, target: str, slices, input_names,
     todo = [s for s in slices
             if only is None or f"{s.container}/{s.data_type}" in only]
 
-    def one(s: Slice) -> PublishReport:
-        within = F.month("date") if by_month and s.dated else None
-        report = publish(spark, s.build(inputs), target, s.container, s.data_type, within=within)
-        log.info("published %s/%s: %s", s.container, s.data_type, report)
-        return report
-
     try:
-        if parallel <= 1:
-            return [one(s) for s in todo]
-        pool = ThreadPoolExecutor(max_workers=parallel, thread_name_prefix="publish")
-        try:
-            futures = [pool.submit(one, s) for s in todo]
-            for f in wait(futures, return_when=FIRST_EXCEPTION).done:
-                f.result()
-            return [f.result() for f in futures]
-        finally:
-            pool.shutdown(wait=True, cancel_futures=True)
+        jobs = [(s.container, s.data_type, s.build(inputs),
+                 {"within": F.month("date") if by_month and s.dated else None}) for s in todo]
+        return publish_all(spark, target, jobs, parallel)
     finally:
         inputs.release()
 
@@ -119,4 +128,4 @@ def slice_names(slices) -> list[str]:
     return [f"{s.container}/{s.data_type}" for s in slices]
 
 
-__all__ = ["Slice", "run_slices", "stored_summary", "slice_names"]
+__all__ = ["Slice", "publish_all", "run_slices", "stored_summary", "slice_names"]

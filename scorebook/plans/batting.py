@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions import BATTER_SPLIT_RULES, classify, rounded_ratio, total, with_id_first
@@ -59,9 +59,9 @@ def season_last_average(games: DataFrame) -> DataFrame:
     return with_season(games).groupBy("id", "year").agg(_last_average())
 
 
-def season_rollup(games: DataFrame) -> DataFrame:
-    """Totals and last published average in one pass over the game log."""
-    return with_season(games).groupBy("id", "year").agg(*_totals_exprs(), _last_average())
+def season_rollup(games: DataFrame, *more: Column) -> DataFrame:
+    """Totals, last published average and any ``more`` aggregates in one pass over the game log."""
+    return with_season(games).groupBy("id", "year").agg(*_totals_exprs(), _last_average(), *more)
 
 
 def assemble_batter_season(basic: DataFrame, *details: DataFrame) -> DataFrame:

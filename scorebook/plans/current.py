@@ -4,7 +4,8 @@ The whole-history tables are rebuilt from every season; during a season only
 the current one changes, so this mode reads just that season's rows and the
 rostered players.  Game logs are filtered by a half-open date range, which
 Parquet can use to skip other seasons' row groups and files, and season
-tables by ``year``.  Players are matched to the roster by id, exactly, with a
+tables by ``year``.  Profiles show every handedness a player has had, so for these
+three columns of the whole log are read.  Players are matched to the roster by id, exactly, with a
 semi join, so repeated roster rows never multiply anything.
 """
 
@@ -46,10 +47,12 @@ def batter_tables(spark: SparkSession, root: str, mode: str = "entire",
     detail = read_table(spark, root, "batter_season_detail")
     fielding = read_table(spark, root, "fielding_seasons")
     teams = read_table(spark, root, "team_seasons")
+    career = games
     if mode == "current":
         ids = roster_id_list(roster if roster is not None else read_table(spark, root, "roster"))
         in_season = F.col("year") == F.lit(season)
         games = _rostered(games_in_season(games, season), ids)
+        career = _rostered(career, ids)
         splits = _rostered(splits.where(in_season), ids)
         basic = _rostered(basic.where(in_season), ids)
         detail = _rostered(detail.where(in_season), ids)
@@ -60,7 +63,7 @@ def batter_tables(spark: SparkSession, root: str, mode: str = "entire",
         "yearly": lines,
         "daily": batter_game_documents(games),
         "situation": situation_documents(splits, classify("category", BATTER_SPLIT_RULES)),
-        "profile": batter_profile_from(lines, games, fielding),
+        "profile": batter_profile_from(lines, career, fielding),
     }
 
 

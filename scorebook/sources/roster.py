@@ -30,6 +30,13 @@ def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(F.col(f"`{first}`").cast("long").alias("id")).where(F.col("id").isNotNull())
 
 
+def read_roster(spark: SparkSession, path: str) -> DataFrame:
+    """Roster ids from a CSV file (see :func:`read_roster_csv`) or a Parquet table with a column ``id``."""
+    if path.lower().endswith((".csv", ".csv.gz")):
+        return read_roster_csv(spark, path)
+    return require_columns(spark.read.parquet(path), "roster", ("id",)).select(F.col("id").cast("long"))
+
+
 def season_range(season: int):
     """``(start, end)`` dates of a calendar season, end exclusive."""
     return date(season, 1, 1), date(season + 1, 1, 1)

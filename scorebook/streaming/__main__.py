@@ -4,7 +4,8 @@
 
 Streams: ``batter_daily`` and ``pitcher_daily`` append documents to OUTPUT;
 ``batting_totals`` and ``pitching_totals`` append changed totals to the
-change log OUTPUT.  Without ``--every`` the stream processes what has landed
+change log OUTPUT; ``publish_batter_daily`` and ``publish_pitcher_daily`` keep
+the documents in the keyed store at OUTPUT.  Without ``--every`` the stream processes what has landed
 and stops, which suits a scheduled run; with it, it keeps running.
 """
 
@@ -16,6 +17,7 @@ import sys
 from scorebook.plans.batting import batter_game_documents, season_batting_totals
 from scorebook.plans.pitching import pitcher_appearance_documents, season_pitching_totals
 from scorebook.streaming.daily import start_documents_stream
+from scorebook.streaming.publish import start_publishing_stream
 from scorebook.streaming.totals import start_totals_stream
 
 STREAMS = {
@@ -23,6 +25,8 @@ STREAMS = {
     "pitcher_daily": (start_documents_stream, pitcher_appearance_documents, "pitcher_games"),
     "batting_totals": (start_totals_stream, season_batting_totals, "batter_games"),
     "pitching_totals": (start_totals_stream, season_pitching_totals, "pitcher_games"),
+    "publish_batter_daily": (start_publishing_stream, batter_game_documents, "batter_games"),
+    "publish_pitcher_daily": (start_publishing_stream, pitcher_appearance_documents, "pitcher_games"),
 }
 
 
@@ -30,7 +34,7 @@ def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="scorebook.streaming", description=__doc__.split("\n")[0])
     parser.add_argument("stream", choices=sorted(STREAMS))
     parser.add_argument("landing", help="folder where game-line Parquet files land")
-    parser.add_argument("output", help="document sink or totals change log")
+    parser.add_argument("output", help="document sink, totals change log or store")
     parser.add_argument("checkpoint", help="checkpoint folder on shared storage")
     parser.add_argument("--every", help="keep running, triggering at this interval")
     parser.add_argument("--max-files-per-trigger", type=int)
