@@ -28,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorebook.llm.staging import saved, table
@@ -46,7 +46,8 @@ MARK = char_table(MARKS)
 CONTINUES = np.arange(256) & 0xC0 == 0x80  # bytes that don't begin a character
 
 FACTS = "doc_id long, part string, n_chars long, n_capitals long, marked boolean, digest binary"
-SHARDS = f"shard long, code int, word string, size int, matrix binary, facts array<struct<{FACTS}>>"
+SHARDS = "shard long, code int, word string, whole binary"
+SHARD = 16 << 20  # bytes of text in a shard; a longer text has one of its own
 
 
 @dataclass
@@ -70,20 +71,6 @@ class Shard:
     def row_sums(self) -> np.ndarray:
         return np.diff(np.concatenate([[0], np.cumsum(self.counts)])[self.edges])
 
-    def packed(self) -> bytes:
-        parts = (self.row_entries(), self.terms, self.counts)
-        sizes = np.array([len(p) for p in parts], np.int32)
-        return pa.compress(np.concatenate([sizes, *parts]).astype(np.int32).tobytes(), codec="zstd", asbytes=True)
-
-    @staticmethod
-    def unpacked(data: bytes, size: int) -> Shard:
-        values = np.frombuffer(pa.decompress(data, decompressed_size=4 * size, codec="zstd", asbytes=True), np.int32)
-        entries, terms, counts = np.split(values[3:], np.cumsum(values[:2]))
-        return Shard(np.concatenate([[0], np.cumsum(entries, dtype=np.int64)]), terms, counts)
-
-    def size(self) -> int:
-        return 3 + len(self.edges) - 1 + 2 * len(self.terms)
-
 
 def _sums(flags: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """How many of ``flags`` are set between each two ``edges``."""
@@ -92,41 +79,44 @@ def _sums(flags: np.ndarray, edges: np.ndarray) -> np.ndarray:
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of two kinds: a shard's words, and its matrix in their codes with what else the texts tell."""
-    shard = TaskContext.get().partitionId() << 32
-    facts_type = pa.list_(pa.struct([("doc_id", pa.int64()), ("part", pa.string()), ("n_chars", pa.int64()),
-                                     ("n_capitals", pa.int64()), ("marked", pa.bool_()), ("digest", pa.binary())]))
+    shard = TaskContext.get().partitionId() << 12
     for batch in batches:
-        for portion in portions(batch):
+        for portion in portions(batch, SHARD):
             data, edges = text_bytes(portion["text"])
             words, starts = words_in(data, edges, APART)
             words = words.dictionary_encode()
             document = np.searchsorted(edges, starts, "right") - 1
             matrix = Shard.of(document, words.indices.to_numpy().astype(np.int64), len(portion))
-            digests = [hashlib.md5(data[a:b]).digest() for a, b in zip(edges, edges[1:])]
-            facts = pa.StructArray.from_arrays(
-                [portion["doc_id"], portion["part"], pa.array(np.diff(edges) - _sums(CONTINUES[data], edges)),
-                 pa.array(_sums(CAPITAL[data], edges)), pa.array(_sums(MARK[data], edges) > 0), pa.array(digests, pa.binary())],
-                fields=list(facts_type.value_type))
+            rows = pa.array(matrix.edges, pa.int32())
+            whole = pa.table({
+                "doc_id": portion["doc_id"], "part": portion["part"],
+                "n_chars": np.diff(edges) - _sums(CONTINUES[data], edges), "n_capitals": _sums(CAPITAL[data], edges),
+                "marked": _sums(MARK[data], edges) > 0,
+                "digest": pa.array([hashlib.md5(data[a:b]).digest() for a, b in zip(edges, edges[1:])], pa.binary()),
+                "terms": pa.ListArray.from_arrays(rows, pa.array(matrix.terms, pa.int32())),
+                "counts": pa.ListArray.from_arrays(rows, pa.array(matrix.counts, pa.int32()))})
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, whole.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_table(whole)
             n = len(words.dictionary)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([shard] * (n + 1), pa.int64()), pa.array([*range(n), None], pa.int32()),
+                [pa.array(np.full(n + 1, shard)), pa.concat_arrays([pa.array(np.arange(n), pa.int32()), pa.nulls(1, pa.int32())]),
                  pa.concat_arrays([words.dictionary.cast(pa.string()), pa.nulls(1, pa.string())]),
-                 pa.array([None] * n + [matrix.size()], pa.int32()), pa.array([None] * n + [matrix.packed()], pa.binary()),
-                 pa.concat_arrays([pa.nulls(n, facts_type), pa.ListArray.from_arrays([0, len(facts)], facts, type=facts_type)])],
-                ["shard", "code", "word", "size", "matrix", "facts"])
+                 pa.concat_arrays([pa.nulls(n, pa.binary()), pa.array([sink.getvalue().to_pybytes()], pa.binary())])],
+                ["shard", "code", "word", "whole"])
             shard += 1
 
 
 def _counted(group: pa.Table) -> pa.Table:
     """Words and distinct words of a shard's documents, from its matrix in the common dictionary."""
-    whole = pc.is_valid(group["matrix"])
-    row, entries = group.filter(whole), group.filter(pc.invert(whole))
-    local = Shard.unpacked(row["matrix"][0].as_py(), row["size"][0].as_py())
+    held = pc.is_valid(group["whole"])
+    entries = group.filter(pc.invert(held))
     term = np.zeros(len(entries), np.int64)
     term[entries["code"].to_numpy()] = entries["term"].to_numpy()
-    matrix = Shard(local.edges, term[local.terms], local.counts)
-    facts = pa.Table.from_struct_array(row["facts"].combine_chunks().flatten())
-    return facts.append_column("n_words", pa.array(matrix.row_sums(), pa.int64())).append_column(
+    rows = pa.ipc.open_stream(group["whole"].filter(held)[0].as_py()).read_all().combine_chunks()
+    terms, counts = rows["terms"].combine_chunks(), rows["counts"].combine_chunks()
+    matrix = Shard(terms.offsets.to_numpy(), term[terms.values.to_numpy()], counts.values.to_numpy())
+    return rows.drop_columns(["terms", "counts"]).append_column("n_words", pa.array(matrix.row_sums(), pa.int64())).append_column(
         "n_distinct", pa.array(matrix.row_entries(), pa.int64()))
 
 
@@ -137,12 +127,14 @@ def text_facts(docs: DataFrame) -> DataFrame:
     A NULL text counts as empty.
     """
     shards = saved(docs.select("doc_id", "part", "text").mapInArrow(_shards, SHARDS), "shards")
-    words = shards.where("matrix is null").select("shard", "code", "word")
-    terms = saved(words.select("word").distinct().select("word", F.monotonically_increasing_id().alias("term")), "terms")
-    nothing = {"size": F.lit(None).cast("int"), "matrix": F.lit(None).cast("binary"), "facts": F.lit(None).cast(shards.schema["facts"].dataType)}
-    encoded = words.join(terms, "word").drop("word").withColumns(nothing)
-    whole = shards.where("matrix is not null").withColumn("term", F.lit(None).cast("long")).select(encoded.columns)
-    return encoded.unionByName(whole).groupBy("shard").applyInArrow(_counted, f"{FACTS}, n_words long, n_distinct long")
+    # A word's number in the common dictionary is its first place: the shard, and its code there.
+    # Sorting by hash first spares most comparisons of texts.
+    first = Window.partitionBy(F.xxhash64("word"), "word").orderBy("shard", "code")
+    term = F.shiftleft(F.first("shard").over(first), 31) + F.first("code").over(first)
+    encoded = shards.where("whole is null").select("shard", "code", term.alias("term"))
+    whole = shards.where("whole is not null").select("shard", "code", "whole")
+    return (encoded.unionByName(whole, allowMissingColumns=True)
+            .groupBy("shard").applyInArrow(_counted, f"{FACTS}, n_words long, n_distinct long"))
 
 
 def _orders() -> list[tuple[str, int, int, int]]:

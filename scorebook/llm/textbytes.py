@@ -18,10 +18,10 @@ def char_table(chars: str) -> np.ndarray:
     return table
 
 
-def portions(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """``batch`` in runs of rows whose texts together are not much longer than ``PORTION``."""
+def portions(batch: pa.RecordBatch, length: int = PORTION, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows whose texts together are not much longer than ``length`` bytes."""
     size = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(size, dtype=np.int64) // PORTION
+    part = np.cumsum(size, dtype=np.int64) // length
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
     yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
 
