@@ -128,8 +128,7 @@ def text_facts(docs: DataFrame) -> DataFrame:
     """
     shards = saved(docs.select("doc_id", "part", "text").mapInArrow(_shards, SHARDS), "shards")
     # A word's number in the common dictionary is its first place: the shard, and its code there.
-    # Sorting by hash first spares most comparisons of texts.
-    first = Window.partitionBy(F.xxhash64("word"), "word").orderBy("shard", "code")
+    first = Window.partitionBy("word").orderBy("shard", "code")
     term = F.shiftleft(F.first("shard").over(first), 31) + F.first("code").over(first)
     encoded = shards.where("whole is null").select("shard", "code", term.alias("term"))
     whole = shards.where("whole is not null").select("shard", "code", "whole")
