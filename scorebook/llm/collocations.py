@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorebook.llm.staging import saved, table
+from scorebook.llm.staging import few_or_shuffled, saved, table
 from scorebook.llm.textbytes import char_table, portions, text_bytes, words_in
 
 BLOCK = 1_500_000  # words after which a block ends
@@ -143,25 +143,25 @@ def _count_neighbours(group: pa.Table) -> pa.Table:
     a, b, n, which = count_tiles(ranks[:-1][both], ranks[1:][both])
     new = np.full(len(both), -1)
     new[both] = which
-    new = new[both | np.concatenate([[False], both[:-1]])]  # one -1 is enough between runs
+    ends = np.zeros(len(both), bool)
+    ends[1:] = both[:-1]
+    new = new[both | ends]  # one -1 is enough between runs
     ids, end = entries["id"].to_numpy(), pa.nulls(1, pa.int64())
     block = group["block"][0].as_py()
-    return pa.table({
+    found = pa.table({
         "block": pa.array([block] * (len(a) + 1), pa.int64()),
         "code": pa.concat_arrays([pa.array(np.arange(len(a)), pa.int32()), pa.nulls(1, pa.int32())]),
         "a": pa.concat_arrays([pa.array(ids[a], pa.int64()), end]), "b": pa.concat_arrays([pa.array(ids[b], pa.int64()), end]),
         "n": pa.array([*n, len(new)], pa.int64()),
         "seq": pa.concat_arrays([pa.nulls(len(a), pa.binary()), pa.array([_sequence(new)], pa.binary())])})
+    return found if len(a) else found.slice(0, 0)
 
 
 def _longer(blocks: DataFrame, keys: list[str], phrases: DataFrame) -> DataFrame:
     """The pairs of neighbouring ``phrases`` in every block."""
-    entries = blocks.where("seq is null").join(phrases.select(*keys, "id"), keys).select("block", "code", "id", "n", F.lit(None).cast("binary").alias("seq"))
+    entries = blocks.where("seq is null").join(few_or_shuffled(phrases.select(*keys, "id")), keys).select("block", "code", "id", "n", F.lit(None).cast("binary").alias("seq"))
     sequences = blocks.where("seq is not null").select("block", "code", F.lit(None).cast("long").alias("id"), "n", "seq")
-    # A block without frequent entries has nothing to count.
-    some = entries.select("block").distinct()
-    return saved(entries.unionByName(sequences.join(some, "block", "left_semi"))
-                 .groupBy("block").applyInArrow(_count_neighbours, PAIRS), "neighbours")
+    return saved(entries.unionByName(sequences).groupBy("block").applyInArrow(_count_neighbours, PAIRS), "neighbours")
 
 
 def _weakest_cut(words: int) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorebook.store.workspace import fresh_dir
 
@@ -24,6 +25,17 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+BROADCAST_ROWS = 500_000  # of a few numbers or a word each
+
+
+def few_or_shuffled(df: DataFrame) -> DataFrame:
+    """A saved table, marked for broadcast only if its files count at most ``BROADCAST_ROWS`` rows.
+
+    A larger one is joined by shuffling both sides.
+    """
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 _forget: Callable[[], None] | None = None
 
 
