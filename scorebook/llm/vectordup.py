@@ -18,7 +18,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.llm.components import Forest, components
@@ -28,7 +29,8 @@ SAMPLE = 20_000  # vectors that the centroids are fitted on
 CELLS = 64
 PARTS = 8
 CODES = 64  # for each part
-BLOCK = 2_000  # vectors of a cell that one task compares with as many
+BLOCK = 2_000  # queries to a cell that one task compares with as many of its vectors
+TOGETHER = 128  # queries looked up at a time
 
 
 def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -73,10 +75,12 @@ class Quantizer:
         apart = np.sqrt(((self.cells[cell][:, None, :] - self.cells) ** 2).sum(axis=2))
         return gap - gap[np.arange(len(x)), cell][:, None] <= 2 * apart * reach + 1e-9
 
-    def distances(self, query: np.ndarray, cell: int, codes: np.ndarray) -> np.ndarray:
-        """Distance from ``query`` to what each row of ``codes`` stands for, by table look-up."""
-        parts = np.array_split(query - self.cells[cell], PARTS)
-        return np.sqrt(sum(((c - p) ** 2).sum(axis=1)[k] for p, c, k in zip(parts, self.codes, codes.T)))
+    def distances(self, queries: np.ndarray, cell: int, codes: np.ndarray) -> np.ndarray:
+        """Distance from each of ``queries`` to what each row of ``codes`` stands for, by table look-up."""
+        total = np.zeros((len(queries), len(codes)))
+        for part, centres, k in zip(np.array_split(queries - self.cells[cell], PARTS, axis=1), self.codes, codes.T):
+            total += ((part[:, None, :] - centres) ** 2).sum(axis=2)[:, k]
+        return np.sqrt(total)
 
 
 def unit_vectors(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,17 +88,23 @@ def unit_vectors(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
     A NULL, an empty or zero vector, and one with a NULL or non-finite component are not.
     """
-    out, usable = np.zeros((len(column), width)), np.zeros(len(column), bool)
-    for i, v in enumerate(column):
-        if v.is_valid and len(v) and not v.values.null_count:
-            x = v.values.to_numpy(zero_copy_only=False).astype(np.float64)
-            top = np.abs(x).max()
-            if np.isfinite(top) and top > 0:
-                x = x / top
-                out[i, : len(x)], usable[i] = x / np.sqrt(x @ x), True
+    lengths = _lengths(column)
+    rows = np.repeat(np.arange(len(column)), lengths)
+    place = np.arange(len(rows)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    out = np.zeros((len(column), width))
+    out[rows, place] = pc.fill_null(column.flatten(), float("nan")).to_numpy(zero_copy_only=False)
+    top = np.abs(out).max(axis=1)
+    usable = np.isfinite(top) & (top > 0)
+    out[~usable] = 0
+    out[usable] /= top[usable, None]
+    out[usable] /= np.sqrt(np.einsum("ij,ij->i", out[usable], out[usable]))[:, None]
     return out, usable
 
 
+def _lengths(column: pa.Array) -> np.ndarray:
+    return pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+
+
 def _placer(model: Quantizer, width: int, reach: float) -> Callable:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,16 +124,20 @@ def _linker(model: Quantizer, width: int, least: float, reach: float) -> Callabl
         group = group.combine_chunks()
         ids, cell = group["vec_id"].to_numpy(), group["cell"][0].as_py()
         x, _ = unit_vectors(group["embedding"].combine_chunks(), width)
-        size = np.array([len(v) for v in group["embedding"]])
+        size = _lengths(group["embedding"].combine_chunks())
         asks = group["asks"].to_numpy()
         queries, held = np.nonzero(asks)[0], np.nonzero(~asks)[0]
         codes, error = model.encode(x[held], np.full(len(held), cell))
         found, forest = np.zeros(len(ids), np.int64), Forest(len(ids))
-        for q in queries:
-            near = held[model.distances(x[q], cell, codes) <= reach + error + 1e-9]
-            near = near[(x[near] @ x[q] >= least) & (ids[near] != ids[q]) & (size[near] == size[q])]
-            found[q] = len(near)
-            forest.join(q, near)
+        for some in np.array_split(queries, -(-len(queries) // TOGETHER)):
+            asking, near = np.nonzero(model.distances(x[some], cell, codes) <= reach + error + 1e-9)
+            asking, near = some[asking], held[near]
+            linked = (np.einsum("ij,ij->i", x[asking], x[near]) >= least) & (ids[asking] != ids[near]) & (size[asking] == size[near])
+            asking, near = asking[linked], near[linked]
+            linking, first = np.unique(asking, return_index=True)
+            for q, others in zip(linking, np.split(near, first[1:])):
+                found[q] = len(others)
+                forest.join(q, others)
         return pa.table({"vec_id": ids, "n": found, "other": ids[forest.roots()]}).filter(pa.array((found > 0) | (forest.roots() != np.arange(len(ids)))))
 
     return link
@@ -149,13 +163,21 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     reach = float(np.sqrt(2 - 2 * least))
 
     placed = saved(usable.mapInArrow(_placer(model, width, reach), "vec_id long, label string, embedding array<double>, cell long, home boolean"), "placed")
-    # A crowded cell is cut into blocks of queries and of held vectors; each pair of blocks is one group.
-    blocks = placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    sized = placed.join(saved(blocks, "blocks"), ["label", "cell"]).withColumn("own", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
-    each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    # A crowded cell is cut into blocks of queries and blocks of its own vectors; each pair of blocks is one group.
+    # Most cells have many queries from around them and few vectors, so these are counted apart.
+    blocks = placed.groupBy("label", "cell").agg(
+        F.ceil(F.count("*") / BLOCK).cast("int").alias("rows"), F.ceil(F.count_if("home") / BLOCK).cast("int").alias("columns")).where("columns > 0")
+    sized = placed.join(saved(blocks, "blocks"), ["label", "cell"])
+
+    def own(of: str) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), of).cast("int")
+
+    def each(of: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(of) - 1))
+
     columns = ["label", "cell", "vec_id", "embedding"]
-    meeting = (sized.select(*columns, F.col("own").alias("i"), each.alias("j"), F.lit(True).alias("asks"))
-               .unionByName(sized.where("home").select(*columns, each.alias("i"), F.col("own").alias("j"), F.lit(False).alias("asks"))))
+    meeting = (sized.select(*columns, own("rows").alias("i"), each("columns").alias("j"), F.lit(True).alias("asks"))
+               .unionByName(sized.where("home").select(*columns, each("rows").alias("i"), own("columns").alias("j"), F.lit(False).alias("asks"))))
     found = saved(meeting.groupBy("label", "cell", "i", "j").applyInArrow(
         _linker(model, width, least, reach), "vec_id long, n long, other long"), "found")
 
