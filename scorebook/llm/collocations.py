@@ -26,10 +26,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorebook.llm.staging import few_or_shuffled, saved, table
+from scorebook.llm.staging import discard, few_or_shuffled, remember_only, saved, table
 from scorebook.llm.textbytes import char_table, portions, text_bytes, words_in
 
-BLOCK = 1_500_000  # words after which a block ends
+BLOCK = 700_000  # words after which a block ends
 TILE = 1 << 10  # ranks along a side of a tile
 TILED = 8  # tiles along each side that may be counted by cells
 DENSE = TILE * TILE // 8  # pairs from which this is faster than sorting
@@ -62,6 +62,7 @@ def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _encode_blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Rows of two kinds: a block's words with their counts, and its sequence of their codes."""
+    remember_only()
     block = TaskContext.get().partitionId() << 32
     texts: dict[str, list] = {}
 
@@ -89,6 +90,7 @@ def _encode_blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
             if size >= length:
                 yield from written()
                 texts, size, block = {}, 0, block + 1
+                pa.default_memory_pool().release_unused()
     if size:
         yield from written()
 
@@ -189,16 +191,20 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, best: int
     NULL or empty text has no words; repeated rows count each; other columns are ignored.
     ``block`` is how many words a task looks at together; it doesn't change the result.
     """
-    blocks = saved(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(
+    first = saved(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(
         lambda batches: _encode_blocks(batches, block), "block long, code int, lang string, word string, n long, seq binary"), "blocks")
-    total = blocks.where("seq is null").groupBy("lang").agg(F.sum("n").alias("n"))
+    blocks = first
+    total = first.where("seq is null").groupBy("lang").agg(F.sum("n").alias("n"))
     frequent = blocks.where("seq is null").groupBy("lang", "word").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
     # ``heads`` and ``tails`` count the first and the last 1, 2, ... words of a phrase.
     phrases = saved(frequent.select(F.monotonically_increasing_id().alias("id"), "lang", "word", F.array("word").alias("words"),
                                     F.array("f").alias("heads"), F.array("f").alias("tails"), "f"), "words")
     keys, levels = ["lang", "word"], []
     for words in range(2, longest + 1):
-        blocks = _longer(blocks, keys, phrases)
+        longer_blocks = _longer(blocks, keys, phrases)
+        if blocks is not first:
+            discard(blocks)
+        blocks = longer_blocks
         keys = ["a", "b"]
         counted = blocks.where("seq is null").groupBy(*keys).agg(F.sum("n").alias("f")).where(F.col("f") >= least)
         head = phrases.select(F.col("id").alias("a"), "lang", "words", "heads", F.col("f").alias("head"))
