@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from scorebook.llm.staging import remember_only, saved, table
 
 SLOTS = 1 << 16  # hashed n-grams
-MAX_LANGUAGES = 500  # bounds the model: SLOTS numbers for each
+MAX_COUNTS = 500 * SLOTS  # numbers that reach the Spark driver; more languages share fewer slots
+MAX_LANGUAGES = 30_000
 AMBIGUOUS = 0.6  # a winner below this score is flagged
 UNKNOWN = "und"
 _PART = 1 << 20  # code points looked at together
@@ -62,13 +63,15 @@ def codewords(n: int) -> np.ndarray:
 
     Up to six languages get every useful split into two sides.  More get a random code
     of about ten bits for each doubling: the one of 50 draws whose closest rows lie
-    farthest apart.
+    farthest apart.  Over a thousand get twice as many bits from a single draw.
     """
     if n < 2:
         return np.ones((n, 0))
     if n <= 6:
         return np.array([[1 if i == 0 or not split >> (i - 1) & 1 else -1 for split in range(1, 1 << (n - 1))] for i in range(n)])
     rng = np.random.default_rng(n)
+    if n > 1000:
+        return rng.choice([-1, 1], (n, int(np.ceil(20 * np.log2(n)))))
     draws = [rng.choice([-1, 1], (n, int(np.ceil(10 * np.log2(n))))) for _ in range(50)]
     return max(draws, key=lambda d: -(d @ d.T - 2 * d.shape[1] * np.eye(n)).max())
 
@@ -86,7 +89,7 @@ class LanguageModel:
         """Language, score between 0 and 1, and whether the choice is ambiguous."""
         total, n = np.zeros(self.code.shape[1]), 0
         for slots in ngram_slots(text):
-            total += self.weights[slots].sum(axis=0)
+            total += self.weights[slots % len(self.weights)].sum(axis=0)
             n += len(slots)
         if not n or not self.languages:
             return UNKNOWN, 0.0, True
@@ -99,31 +102,48 @@ class LanguageModel:
         return self.languages[int(losses.argmin())], float(score), bool(score < AMBIGUOUS)
 
 
+_HELD = 100  # languages counted at a time in one task
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     remember_only()
     counts: dict[str, np.ndarray] = {}
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        for lang, n in counts.items():
+            slot = np.nonzero(n)[0]
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(slot), pa.string()), pa.array(slot), pa.array(n[slot])], ["lang", "slot", "n"])
+        counts.clear()
+
     for batch in batches:
         for text, lang in zip(batch["text"], batch["lang"].to_pylist()):
+            if lang not in counts and len(counts) == _HELD:
+                yield from counted()
             for slots in ngram_slots(text.as_py()):
                 counts.setdefault(lang, np.zeros(SLOTS, np.int64))
                 counts[lang] += np.bincount(slots, minlength=SLOTS)
-    for lang, n in counts.items():
-        slot = np.nonzero(n)[0]
-        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(slot), pa.string()), pa.array(slot), pa.array(n[slot])], ["lang", "slot", "n"])
+    yield from counted()
 
 
 def train(labelled: DataFrame) -> LanguageModel:
-    """Learn from every row of ``labelled`` (``text``, ``lang``) that has both and a letter."""
+    """Learn from every row of ``labelled`` (``text``, ``lang``) that has both and a letter.
+
+    Every value of ``lang`` is learned.  Beyond 500 of them n-grams share ever fewer slots, which
+    makes the model coarser; beyond ``MAX_LANGUAGES`` the column is taken for something else.
+    """
     rows = saved(labelled.select("text", "lang").where("text is not null and lang is not null")
                  .mapInArrow(_count, "lang string, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n")), "ngrams")
     languages = sorted(r.lang for r in rows.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
     if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
-    counts = np.zeros((len(languages), SLOTS))
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values; it can't hold languages")
+    slots = SLOTS
+    while slots * len(languages) > MAX_COUNTS:
+        slots //= 2
+    counts = np.zeros((len(languages), slots))
     if languages:
-        found = rows.toPandas()
+        found = rows.groupBy("lang", (F.col("slot") % slots).alias("slot")).agg(F.sum("n").alias("n")).toPandas() if slots < SLOTS else rows.toPandas()
         counts[np.searchsorted(languages, found["lang"]), found["slot"]] = found["n"]
-    share = (counts + 0.5) / (counts.sum(axis=1, keepdims=True) + 0.5 * SLOTS)
+    share = (counts + 0.5) / (counts.sum(axis=1, keepdims=True) + 0.5 * slots)
     code = codewords(len(languages))
     ones, others = (code > 0).astype(float), (code < 0).astype(float)
     weights = np.log((ones.T @ share) / ones.sum(axis=0)[:, None]) - np.log((others.T @ share) / others.sum(axis=0)[:, None])

@@ -37,7 +37,8 @@ def build_trie(rules: Iterable[tuple[str, str]]) -> dict:
     """Trie of ``(verdict, host/path)`` rules; of two verdicts for one rule, block holds.
 
     A node maps host labels, then path segments, to nodes.  Under ``None`` it keeps
-    the last, partial segment of each rule that ends there, with the rule's verdict.
+    the last, partial segment of each rule that ends there, with the rule and its
+    verdict, and under ``"sizes"`` how long these segments are.
     """
     trie: dict = {}
     for verdict, rule in rules:
@@ -51,6 +52,7 @@ def build_trie(rules: Iterable[tuple[str, str]]) -> dict:
         for segment in segments:
             node = node.setdefault(("path", segment), {})
         ends = node.setdefault(None, {})
+        node.setdefault("sizes", set()).add(len(last))
         if ends.get(last, ("", ""))[1] != "block":
             ends[last] = (rule, verdict)
     return trie
@@ -63,9 +65,9 @@ def longest_rule(trie: dict, host: str, path: str) -> tuple[str, str] | None:
     while node is not None:
         here, inner = None, node
         for segment in segments:
-            fits = [end for end in inner.get(None, ()) if segment.startswith(end)]
+            fits = [size for size in inner.get("sizes", ()) if segment[:size] in inner[None]]
             if fits:
-                here = inner[None][max(fits, key=len)]
+                here = inner[None][segment[:max(fits)]]
             inner = inner.get(("path", segment))
             if inner is None:
                 break

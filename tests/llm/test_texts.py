@@ -152,14 +152,14 @@ def test_quality_of_held_out_texts(spark):
 
 def test_an_id_counts_once_in_training(spark, monkeypatch):
     fitted = []
-    monkeypatch.setattr(quality, "fit", lambda x, y: fitted.append((len(x), sorted(y))) or (np.ones(12), np.zeros(12)))
+    monkeypatch.setattr(quality, "fit", lambda x, y: fitted.append((len(x), sorted(y))) or (np.ones(quality.WIDTH), np.zeros(quality.WIDTH)))
     docs = spark.createDataFrame([(1, f"made up {i}") for i in range(500)] + [(2, "other"), (3, None)], "doc_id long, text string")
     quality.train(docs, spark.createDataFrame([(1, 1), (2, 0), (3, 0), (3, 1)], "doc_id long, quality int"))
     assert fitted == [(3, [0, 0.5, 1])]
 
 
 def test_sparse_sections_lean_on_their_site(spark):
-    weights = np.zeros(12)
+    weights = np.zeros(quality.WIDTH)
     weights[2] = 1.0  # made-up evidence: the number of characters in one word
     rows = [(i, "abc", "good", "a") for i in range(50)] + [(i, "", "bad", "a") for i in range(50)] + [(100, "a", "good", "b"), (101, "a", "bad", "b")]
     rated = quality.rate_quality(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"), weights)
@@ -167,6 +167,85 @@ def test_sparse_sections_lean_on_their_site(spark):
     assert by[100] > by[101]
 
 
+def test_quality_equals_the_plain_formula(spark):
+    """Each document is rated by its text and by the others of its site and section, never by itself."""
+    weights = np.zeros(quality.WIDTH)
+    weights[2], weights[0] = 0.5, -1.5  # made-up evidence: the number of characters in one word
+    rng = np.random.default_rng(3)
+    rows = [(i, "x" * int(rng.integers(0, 7) + (i % 4)), f"site{i % 4}", f"part{i % 3}") for i in range(200)] + [(200, "xxxxx", "alone", "part"), (201, "xx", None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").withColumns({c: F.lit("x") for c in ("rate", "Quality", "seen", "n", "evidence")})
+    rated = quality.rate_quality(docs, weights)
+    assert rated.columns == ["doc_id", "text", "source", "lang", "rate", "seen", "n", "evidence", "quality"]
+    got = {r.doc_id: r.quality for r in rated.collect()}
+
+    evidence = {i: 0.5 * len(text) - 1.5 for i, text, _, _ in rows}
+    p = {i: 1 / (1 + np.exp(-e)) for i, e in evidence.items()}
+    overall = np.mean(list(p.values()))
+    log_odds = lambda x: np.log(x / (1 - x))
+
+    def groups(depth):
+        found = {}
+        for i, _, *place in rows:
+            found.setdefault(tuple(place[:depth]), []).append(i)
+        return found
+
+    strengths = []
+    for depth in (1, 2):
+        noise, spread = [], []
+        for key, ids in groups(depth).items():
+            above = overall
+            if depth == 2:
+                site = groups(1)[key[:1]]
+                above = (sum(p[i] for i in site) + strengths[0] * overall) / (len(site) + strengths[0])
+            noise.append(above * (1 - above) / len(ids))
+            spread.append((np.mean([p[i] for i in ids]) - above) ** 2)
+        strengths.append(max(1.0, overall * (1 - overall) / max(np.mean(spread) - np.mean(noise), 1e-6) - 1))
+    for i, _, *place in rows:
+        rate = overall
+        for depth, strength in enumerate(strengths, 1):
+            others = [p[j] for j in groups(depth)[tuple(place[:depth])] if j != i]
+            rate = (sum(others) + strength * rate) / (len(others) + strength)
+        assert got[i] == pytest.approx(1 / (1 + np.exp(-(evidence[i] + log_odds(rate) - log_odds(overall)))))
+    assert got[200] == pytest.approx(p[200]) and got[201] == pytest.approx(p[201])
+
+
+def test_quality_tells_words_of_the_same_shape_apart(spark):
+    rng = np.random.default_rng(5)
+    text = lambda letters: " ".join("".join(rng.choice(list(letters), 5)) for _ in range(60))
+    docs = spark.createDataFrame([(i, text("abcde" if i % 2 else "vwxyz"), "one", "en") for i in range(200)], "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(120)], "doc_id long, quality int")
+    assert all((r.quality > 0.5) == (r.doc_id % 2 == 1) for r in quality.rate_quality(docs, quality.train(docs, labels)).collect())
+
+
+def test_many_languages_share_fewer_slots(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_COUNTS", 2 * language.SLOTS)
+    words = {f"l{i}": "".join(chr(0x4E00 + 50 * i + j) for j in range(8)) for i in range(9)}
+    model = language.train(spark.createDataFrame([(w * 5, l) for l, w in words.items()], "text string, lang string"))
+    assert len(model.weights) * 9 <= language.MAX_COUNTS and [model.predict(w)[0] for w in words.values()] == list(words)
+
+
+def test_url_rules_equal_a_search_through_all(spark):
+    rng = np.random.default_rng(2)
+    pick = lambda parts, n: [str(x) for x in rng.choice(parts, n)]
+    host = lambda: ".".join(pick(["a", "b", "ab"], rng.integers(1, 4)))
+    path = lambda: "".join(pick(["/", "a", "ab", "/b"], rng.integers(0, 5)))
+    rules = {f"{host()}/{path()}": str(rng.choice(["allow", "block"])) for _ in range(60)}
+    urls = [(f"http://{host()}/{path()}",) for _ in range(400)]
+    for r in judge_urls(spark.createDataFrame(urls, "url string"), [(v, r) for r, v in rules.items()]).collect():
+        fits = []
+        for rule in rules:
+            name, _, rest = rule.partition("/")
+            if f".{r.host}".endswith(f".{name}") and r.path.startswith(f"/{rest}"):
+                fits.append((name.count("."), len(rest), rule))
+        assert r.rule == (max(fits)[2] if fits else None) and r.verdict == rules.get(r.rule, "allow")
+
+
+def test_empty_tables_of_urls_and_texts(spark):
+    assert judge_urls(spark.createDataFrame([], "url string"), SITE_RULES).count() == 0
+    docs = spark.createDataFrame([], "text string, lang string")
+    assert language.identify(docs, language.train(docs)).count() == 0
+
+
 def test_longest_url_rule_wins(spark):
     urls = {"http://A.Example.NET/en/x?q#f": "example.net/en/", "http://example.net/en": "net/", "http://x.net": None, "https://a.org/fr/": "org/fr/", "http://notexample.com/de/1": None,
             "ftp://www.example.com/de/": "example.com/de/", "http://example.com/dex": None, "no scheme": None, None: None, "http://": None, "http://net/": "net/", "http://b.net:80/": None}
