@@ -70,7 +70,17 @@ FROM (VALUES ('fielder', 'yearly'), ('runner', 'yearly'), ('team', 'batter'), ('
              ('consolidated', 'pitcher')) AS t(container, data_type)
 """
 
+GAME_LOG_INTAKE = "UNION ALL".join(f"""
+SELECT '{role}' AS role, year(date)::INT AS year, sum(sent)::BIGINT AS delivered, sum(sent - 1)::BIGINT AS resent,
+  count(*) FILTER (NOT usable) AS set_aside, count(*) FILTER (usable) AS stored
+FROM (SELECT *, coalesce({usable}, FALSE) AS usable FROM (SELECT *, count(*) AS sent FROM {role}_games GROUP BY ALL))
+GROUP BY ALL
+""" for role, usable in (
+    ("batter", "AB >= 0 AND H >= 0 AND SO >= 0 AND H <= AB"),
+    ("pitcher", "H >= 0 AND HR >= 0 AND BB >= 0 AND HBP >= 0 AND SO >= 0 AND R >= 0 AND ER >= 0 AND ER <= R")))
+
 TABLES: dict[str, str] = {
+    "game_log_intake": GAME_LOG_INTAKE,
     "stats_job": STATS_JOB,
     "stats_job_rerun": STATS_JOB_RERUN,
     "matchup_job": MATCHUP_JOB,
