@@ -58,27 +58,54 @@ def _fields(source: BinaryIO) -> tuple[dict[str, str], int]:
         size += len(line)
         if not line.strip():
             break
-        key, colon, value = line.decode().partition(":")
+        key, colon, value = line.decode(errors="replace").partition(":")
         if colon:
             fields[key.lower()] = value.strip()
     return fields, size
 
 
+def _page(name: str | None) -> int | None:
+    """The page that a record's name stands for, or None if another program named it."""
+    number = (name or "").strip("<>").removeprefix(_RECORD)
+    return int(number) if number.isdecimal() else None
+
+
+def _hex_digest(value: str | None) -> str | None:
+    """A SHA-1 from a header, written in base 32 or 16, as lower-case hex."""
+    kind, _, digest = (value or "").partition(":")
+    if kind.lower() != "sha1":
+        return None
+    return b32decode(digest.upper()).hex() if len(digest) == 32 else digest.lower()
+
+
 def read_records(source: BinaryIO) -> Iterator[dict]:
-    """Chunk rows of every record in an uncompressed WARC stream."""
-    page = lambda name: int(found) if (found := name.strip("<>").removeprefix(_RECORD)) else None
+    """Chunk rows of every page in an uncompressed WARC stream, whoever wrote it.
+
+    Pages are the records of type ``response``, ``resource`` and ``revisit``; others, such as
+    ``warcinfo`` and ``request``, are passed over.
+    """
     while start := source.readline():
         if not start.strip():
             continue
         record, _ = _fields(source)
-        http, size = _fields(source)
-        left, sha, read, chunk = int(record["content-length"]) - size, hashlib.sha1(), 0, 0
-        row = {"page_id": page(record["warc-record-id"]), "record_type": record["warc-type"], "refers_to": None}
+        left = int(record["content-length"])
+        row = {"page_id": _page(record["warc-record-id"]), "record_type": record["warc-type"], "refers_to": None}
+        if row["record_type"] not in ("response", "resource", "revisit"):
+            while left and (data := source.read(min(CHUNK, left))):
+                left -= len(data)
+            continue
+        http = {}
+        if left and record.get("content-type", "").startswith("application/http"):
+            http, size = _fields(source)
+            left -= size
         if row["record_type"] == "revisit":
-            digest = record["warc-payload-digest"].removeprefix("sha1:")
-            yield row | {"refers_to": page(record["warc-refers-to"]), "chunk": 0, "data": b"", "bytes": int(http["content-length"]),
-                         "sha1": b32decode(digest).hex(), "last": True}
+            while left and (data := source.read(min(CHUNK, left))):
+                left -= len(data)
+            length = http.get("content-length", "")
+            yield row | {"refers_to": _page(record.get("warc-refers-to")), "chunk": 0, "data": b"", "bytes": int(length) if length.isdecimal() else None,
+                         "sha1": _hex_digest(record.get("warc-payload-digest")), "last": True}
             continue
+        sha, read, chunk = hashlib.sha1(), 0, 0
         while True:
             data = source.read(min(CHUNK, left))
             if left and not data:
@@ -133,7 +160,8 @@ def read_archives(archives: DataFrame, with_data: bool = True) -> DataFrame:
     """The chunk table of all records in ``archives`` (``path``).
 
     Columns: ``page_id``, ``record_type``, ``refers_to``, ``chunk``, ``data`` (NULL unless
-    ``with_data``), ``bytes`` and ``sha1`` of the payload so far, and ``last``.
+    ``with_data``), ``bytes`` and ``sha1`` of the payload so far, and ``last``.  In archives that
+    other programs wrote, ``page_id`` and ``refers_to`` are NULL.
     """
     schema = pa.schema([("page_id", pa.int64()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("chunk", pa.int64()),
                         ("data", pa.binary()), ("bytes", pa.int64()), ("sha1", pa.string()), ("last", pa.bool_())])

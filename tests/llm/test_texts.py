@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import io
 import os
 import zlib
 
@@ -17,7 +18,7 @@ from scorebook.llm.pieces import MODEL, PieceModel, encode_pieces
 from scorebook.llm.tokenfiles import Shard, read_token_files, write_token_files
 from scorebook.llm.tokens import Encoder, vocabulary_path
 from scorebook.llm.urlrules import SITE_RULES, judge_urls
-from scorebook.llm.warc import read_archives, write_archives
+from scorebook.llm.warc import read_archives, read_records, write_archives
 
 TEXTS = [None, "", " \n ", "Hello, world.", "don't 's. s,, <|endoftext|>. x<|startoftext|>y", "ÀÉ ΑΣ İI ñandú, ß.", "漢字かな 12345 ½", "🙂👨‍👩‍👧\x1cfoo\x85bar", "long words " * 4000, "Hello, world."]
 ROWS = [(i * 3 % 10, t) for i, t in enumerate(TEXTS)] + [(None, "no id"), (4, "repeated id")]
@@ -121,6 +122,22 @@ def test_archives_round_trip(spark, scratch):
             assert file.read(8) == b"WARC/1.1"
 
 
+def test_archives_of_other_programs():
+    """Records as crawlers write them, made up for the test."""
+    def record(kind, body, *fields):
+        head = ["WARC/1.0", f"WARC-Type: {kind}", "WARC-Record-ID: <urn:uuid:12345678-0000-4000-8000-000000000000>", *fields, f"Content-Length: {len(body)}", "", ""]
+        return "\r\n".join(head).encode() + body + b"\r\n\r\n"
+
+    http, digest = "Content-Type: application/http; msgtype=response", hashlib.sha1(b"page").hexdigest()
+    source = io.BytesIO(
+        record("warcinfo", b"software: made up\r\n\r\nmore") + record("request", b"GET / HTTP/1.1\r\n\r\n", "Content-Type: application/http; msgtype=request")
+        + record("response", b"HTTP/1.1 200 OK\r\nServer: \xff\r\n\r\npage", http) + record("resource", b"a: b\r\n\r\npage", "Content-Type: text/plain")
+        + record("revisit", b"", f"WARC-Payload-Digest: sha1:{digest}") + record("revisit", b"HTTP/1.1 200 OK\r\nContent-Length: 4\r\n\r\n", http))
+    rows = [(r["page_id"], r["record_type"], r["data"], r["bytes"], r["sha1"]) for r in read_records(source)]
+    assert rows == [(None, "response", b"page", 4, digest), (None, "resource", b"a: b\r\n\r\npage", 12, hashlib.sha1(b"a: b\r\n\r\npage").hexdigest()),
+                    (None, "revisit", b"", None, digest), (None, "revisit", b"", 4, None)]
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"en": "the and with shall which were thing", "de": "der und mit soll welche waren ding", "fr": "le et avec doit quelle étaient chose"}
     rng = np.random.default_rng(0)
