@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from scorebook.llm.staging import saved, table
 
-SAMPLE = 20_000  # runs that the trees learn from, and that the threshold is set on
 PRECISION = 0.99
 TREES = 12
 CONTEXT = 12  # characters kept on either side
@@ -102,7 +101,7 @@ def _features() -> Column:
     tests = [*[F.col("kind") == k for k in NAMES], F.call_function("luhn_check", digits), found.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"),
              found.startswith("+"), F.col("before").rlike("[A-Za-z]$"), F.col("after").rlike("^[A-Za-z]")]
     counts = [F.length("found"), F.length(digits), F.length(signs), F.size(F.array_distinct(F.split(signs, "")))]
-    return array_to_vector(F.array(*[F.coalesce(t, F.lit(False)).cast("double") for t in tests], *[c.cast("double") for c in counts]))
+    return F.array(*[F.coalesce(t, F.lit(False)).cast("double") for t in tests], *[c.cast("double") for c in counts])
 
 
 @dataclass
@@ -114,25 +113,40 @@ class Judge:
 
     def chance(self, candidates: DataFrame) -> DataFrame:
         """``candidates`` with ``score``, the chance to be personal data."""
-        seen = self.trees.transform(candidates.withColumn("features", _features()))
+        return self.scored(candidates.withColumn("features", array_to_vector(_features())))
+
+    def scored(self, seen: DataFrame) -> DataFrame:
+        """The same for rows that come with their ``features``."""
+        seen = self.trees.transform(seen)
         return seen.withColumn("score", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
 
 
+def _tallied(runs: DataFrame) -> DataFrame:
+    """How many ``runs`` look alike to the trees, had the same outcome and are on the same side of the split.
+
+    The trees see format and context only, so these are few, however many runs there are.
+    """
+    aside = F.pmod(F.xxhash64("found", "before", "after"), F.lit(4)) == 0
+    alike = runs.select(_features().alias("seen"), F.col("passed").cast("double").alias("label"), aside.alias("aside"))
+    return alike.groupBy("seen", "label", "aside").agg(F.count(F.lit(1)).cast("double").alias("times"))
+
+
 def train(runs: DataFrame) -> Judge | None:
-    """Learn from at most ``SAMPLE`` runs of either outcome, a quarter of them kept aside for the threshold.
+    """Learn from all ``runs``, but for a quarter of them, which is kept aside for the threshold.
 
     None if all runs passed or all failed, or if no threshold is right often enough.
     """
-    order = F.xxhash64("found", "before", "after")
-    drawn = [runs.where(F.col("passed") == p).orderBy(order, "found", "before", "after").limit(SAMPLE // 2) for p in (True, False)]
-    sample = saved(drawn[0].union(drawn[1]).withColumn("aside", F.pmod(order, F.lit(4)) == 0), "runs")
-    learned = sample.where("not aside").select(_features().alias("features"), F.col("passed").cast("double").alias("label"))
+    tallied = saved(_tallied(runs), "runs").withColumn("features", array_to_vector("seen"))
+    learned = tallied.where("not aside")
     if learned.select("label").distinct().count() < 2:
         return None
-    judge = Judge(GBTClassifier(maxIter=TREES, maxDepth=4, seed=1).fit(learned), 1.0)
+    # Both outcomes weigh the same, or the trees would call everything what most runs are.
+    passed, failed = (F.lit(learned.where(F.col("label") == outcome).agg(F.sum("times")).first()[0]) for outcome in (1, 0))
+    weighted = learned.withColumn("weight", F.col("times") / F.when(F.col("label") == 1, passed).otherwise(failed))
+    judge = Judge(GBTClassifier(maxIter=TREES, maxDepth=4, seed=1, weightCol="weight").fit(weighted), 1.0)
     steps = F.explode(F.array(*[F.lit(t / 20) for t in range(10, 20)])).alias("threshold")
-    right = (judge.chance(sample.where("aside")).select("score", "passed", steps).where("score >= threshold")
-             .groupBy("threshold").agg(F.avg(F.col("passed").cast("double")).alias("precision")))
+    right = (judge.scored(tallied.where("aside")).select("score", "label", "times", steps).where("score >= threshold")
+             .groupBy("threshold").agg((F.sum(F.col("label") * F.col("times")) / F.sum("times")).alias("precision")))
     judge.threshold = right.where(F.col("precision") >= PRECISION).agg(F.min("threshold")).first()[0]
     return judge if judge.threshold is not None else None
 

@@ -4,7 +4,9 @@ import hashlib
 import re
 from random import Random
 
-from scorebook.llm.personal import corpus_personal_data, personal_data
+from pyspark.sql import functions as F
+
+from scorebook.llm.personal import corpus_personal_data, personal_data, train
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -68,6 +70,16 @@ def test_numbers_side_by_side_are_found(spark):
     assert [(s.kind, texts[400][s.start:s.end], s.base) for s in spans] == [("card", number, False), ("phone", phone, False)]
 
 
+def test_rare_failures_among_many_runs_count(spark):
+    # Of the runs that look like phone numbers one in eleven failed, which is too many for a verdict by looks.
+    n = F.col("id")
+    runs = spark.range(211_000).select(
+        F.when(n < 11_000, "phone").otherwise("card").alias("kind"), (n < 10_000).alias("passed"), F.lit("").alias("before"), F.lit("").alias("after"),
+        F.when(n < 11_000, F.concat(F.lit("+"), (n + 49_000_000_000).cast("string"))).otherwise((n % 90 + 10).cast("string")).alias("found"))
+    assert train(runs) is None
+    assert train(runs.where("passed or kind = 'card'")) is not None
+
+
 def test_very_long_runs_and_empty_tables(spark):
     long = ["a" * 300_000, "1" * 300_000, "a@" + "b." * 100_000 + "c", "+1" + " " * 300_000, "1 " * 150_000, "1.2.3." * 50_000]
     got = personal_data(spark.createDataFrame(list(enumerate(long)), "doc_id long, text string")).collect()
