@@ -56,6 +56,16 @@ def _add(lines: DataFrame, path: str, seasons: list[int | None]) -> None:
     lines.write.mode("append").partitionBy(SEASON).parquet(path)
 
 
+def counted_lines(games: DataFrame) -> DataFrame:
+    """Every different row of ``games`` once, with ``copies_sent``.
+
+    Copies are dealt to one task first.  Few rows are copies, so a task that counted what it
+    reads before sending it would hold nearly all of that in memory.
+    """
+    columns = [F.col(f"`{c}`") for c in games.columns]
+    return games.repartition(*columns).groupBy(*columns).agg(F.count("*").alias("copies_sent"))
+
+
 def take_in(games: DataFrame, role: str, target: str) -> DataFrame:
     """Store the lines of a delivered game log under ``target``; counts per calendar year come back.
 
@@ -66,7 +76,7 @@ def take_in(games: DataFrame, role: str, target: str) -> DataFrame:
     spark = games.sparkSession
     columns = [F.col(f"`{c}`") for c in games.columns]
     staged = fresh_dir(spark, "delivery")
-    (games.groupBy(*columns).agg(F.count("*").alias("copies_sent"))
+    (counted_lines(games)
      .select(*columns, "copies_sent", F.year("date").alias(SEASON), fault(role).alias("reason_set_aside")).write.parquet(staged))
     lines = spark.read.parquet(staged)
     reason = F.col("reason_set_aside")

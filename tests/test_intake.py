@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from scorebook.jobs.duckdb_sql import GAME_LOG_INTAKE
-from scorebook.jobs.intake import SEASON, game_log_intake, log_path, take_in, take_in_all
+from scorebook.jobs.intake import SEASON, counted_lines, game_log_intake, log_path, take_in, take_in_all
 from scorebook.jobs.slices import Slice
 from scorebook.jobs.stale import stale_documents
 from scorebook.store.published import publish
@@ -64,3 +64,10 @@ def test_documents_under_old_ids_are_stale(spark, tmp_path):
     got = stale_documents(spark, target, slices, None)
     assert sorted(map(tuple, got.collect())) == [("batter", "daily", 2023, "b"), ("batter", "daily", 2024, "a ")]
     assert stale_documents(spark, target, slices[1:], None).count() == 0
+
+
+def test_copies_meet_before_they_are_counted(spark):
+    """A task that counted what it reads would hold nearly all of it."""
+    found = counted_lines(spark.createDataFrame([(1, None), (1, None), (2, "x")], "id int, s string"))
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)[1]
+    assert sorted(r.copies_sent for r in found.collect()) == [1, 2]
