@@ -22,10 +22,10 @@ def last_per_key(df: DataFrame, keys, lead=()) -> DataFrame:
     """One row per ``keys`` plus ``colliding``, true when the key's rows differ.
 
     The survivor sorts last by ``lead`` then by every other column in order.
-    It comes from ``max`` over a struct, in a grouped aggregate, so each map
-    task pre-reduces its rows before the shuffle and a key held by millions of
-    rows never meets in one task.  Of the other rows only the smallest and the
-    largest hash travel: they differ when the rows do.
+    It comes from ``max`` over a struct, which Spark aggregates in sorted order.
+    So rows are dealt by key first and sorted once, in parts of a bounded size;
+    otherwise each task would sort all it reads, and send the hashes along.  The
+    smallest and the largest hash of a key's rows differ when the rows do.
     """
     keys = tuple(keys)
     lead = [c for c in lead if c in df.columns]
@@ -33,7 +33,7 @@ def last_per_key(df: DataFrame, keys, lead=()) -> DataFrame:
     order = lead + rest
     packed = F.struct(*[F.col(_q(c)).alias(f"c{i}") for i, c in enumerate(order)])
     digest = row_hash(df, order)
-    agg = df.groupBy(*[F.col(_q(k)) for k in keys]).agg(
+    agg = df.repartition(*[F.col(_q(k)) for k in keys]).groupBy(*[F.col(_q(k)) for k in keys]).agg(
         F.max(packed).alias("last"), F.min(digest).alias("low"), F.max(digest).alias("high"))
     return agg.select(
         *[F.col(_q(c)) if c in keys else F.col("last").getField(f"c{order.index(c)}").alias(c)

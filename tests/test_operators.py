@@ -24,6 +24,14 @@ def test_last_by_orders_nulls_and_nan(spark):
     assert got["a"] is None and math.isnan(got["b"]) and got["c"] is None
 
 
+def test_last_per_key_deals_rows_before_it_sorts_them(spark):
+    """A task that sorted what it reads would hold a whole file's rows."""
+    df = spark.range(10).selectExpr("id % 3 as k", "cast(id as string) as s")
+    plan = last_per_key(df, ["k"])._jdf.queryExecution().executedPlan().toString()
+    before, after = plan.split("Exchange", 1)
+    assert "Aggregate" in before and "Aggregate" not in after and "Sort" not in after
+
+
 def test_last_per_key_flags_keys_with_different_rows(spark):
     rows = [(1, "x", 1), (1, "x", 1), (2, "y", 1), (2, "y", 2), (3, None, None), (3, "z", None)]
     df = spark.createDataFrame(rows, "k int, s string, n int")
