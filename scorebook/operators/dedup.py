@@ -18,7 +18,7 @@ def _q(c: str) -> str:
     return f"`{c}`"
 
 
-def last_per_key(df: DataFrame, keys, lead=()) -> DataFrame:
+def last_per_key(df: DataFrame, keys, lead=(), in_order: bool = False) -> DataFrame:
     """One row per ``keys`` plus ``colliding``, true when the key's rows differ.
 
     The survivor sorts last by ``lead`` then by every other column in order.
@@ -26,6 +26,9 @@ def last_per_key(df: DataFrame, keys, lead=()) -> DataFrame:
     So rows are dealt by key first and sorted once, in parts of a bounded size;
     otherwise each task would sort all it reads, and send the hashes along.  The
     smallest and the largest hash of a key's rows differ when the rows do.
+
+    With ``in_order`` rows are dealt by ranges of the keys, so the result comes sorted
+    by them and can be written in folders of the first key without another shuffle.
     """
     keys = tuple(keys)
     lead = [c for c in lead if c in df.columns]
@@ -33,7 +36,8 @@ def last_per_key(df: DataFrame, keys, lead=()) -> DataFrame:
     order = lead + rest
     packed = F.struct(*[F.col(_q(c)).alias(f"c{i}") for i, c in enumerate(order)])
     digest = row_hash(df, order)
-    agg = df.repartition(*[F.col(_q(k)) for k in keys]).groupBy(*[F.col(_q(k)) for k in keys]).agg(
+    dealt = (df.repartitionByRange if in_order else df.repartition)(*[F.col(_q(k)) for k in keys])
+    agg = dealt.groupBy(*[F.col(_q(k)) for k in keys]).agg(
         F.max(packed).alias("last"), F.min(digest).alias("low"), F.max(digest).alias("high"))
     return agg.select(
         *[F.col(_q(c)) if c in keys else F.col("last").getField(f"c{order.index(c)}").alias(c)

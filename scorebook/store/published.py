@@ -10,22 +10,20 @@ Publishing a DataFrame into a slice:
    last by ``ingested_at`` (when present) and then by every other column.
    Keys held by several *different* rows are counted and reported; nothing
    is dropped silently.  Rows with a NULL ``year`` or ``id`` are rejected.
-2. Compare with the stored slice in one left join on the key, to which the
-   stored side brings its keys and a hash of each row.  A key that is
-   not stored is *new*; a stored key whose row differs in any incoming column
-   is *changed*.  The comparison is null-safe, so a change to or from NULL
-   counts; a column the store lacks counts as NULL there, and columns only
-   the store has are ignored.
-3. Into an empty slice, write every row in one job that counts as it goes
-   and fails before committing on a NULL key.  Otherwise write the change
-   set to a staging table in the shared checkpoint folder and count it
-   there, before anything in the store is touched.
-4. If there is nothing to write, stop: a rerun on unchanged input writes
-   nothing.  Otherwise write the years that hold changes in full, untouched
-   stored rows included, to a hidden folder of the slice, and only then put
-   them in place with dynamic partition overwrite.  A publish that finds such
-   a folder complete but not put in place finishes that first, so a stop at
-   any point loses no stored row.  Other years keep their files.
+2. Into an empty slice, write every row in one job that counts as it goes
+   and fails before committing on a NULL key.
+3. Otherwise bring incoming and stored rows together by key, once, reading only
+   the years that come in.  A key that is not stored is *new*; a stored key whose
+   row differs in any incoming column is *changed*.  The comparison is null-safe,
+   so a change to or from NULL counts; a column the store lacks counts as NULL
+   there, and columns only the store has are ignored.  What each of these years
+   would hold then goes to a hidden folder of the slice, before any stored
+   document is touched.
+4. If nothing is new or changed, stop: a rerun on unchanged input leaves every
+   stored file as it was.  Otherwise put the years that hold changes in place with
+   dynamic partition overwrite.  A publish that finds such a folder complete but
+   not put in place finishes that first, so a stop at any point loses no stored
+   row.  Other years keep their files.
 
 A slice records its schema, and every file is read with it: years written
 before a column became wider, or while dates were day numbers, stay readable.
@@ -57,6 +55,12 @@ KEY = ("year", "id")
 # Name of the optional partition level below ``year`` (see ``publish``).
 PART = "part_of_year_in_store"
 
+# Columns that a merge adds to the documents.
+ADDED = ("change_kind", "colliding")
+
+# Partitions that one task writes at the same time before it sorts rows by them.
+OPEN_FILES = 64
+
 # Files and folders of a slice that hold no documents.
 SCHEMA = "_document_schema.json"
 MERGED = "_merged-"
@@ -143,13 +147,13 @@ def read_slice_or_empty(spark: SparkSession, target: str, container: str, data_t
     ])
 
 
-def one_per_key(df: DataFrame, lead=("ingested_at",), keys=KEY) -> DataFrame:
+def one_per_key(df: DataFrame, lead=("ingested_at",), keys=KEY, in_order: bool = False) -> DataFrame:
     """One row per stored key plus ``colliding``, true when the key's rows differ.
 
     The survivor sorts last by ``lead`` then by the other columns in output
     order, NULL lowest, text by code point.
     """
-    return last_per_key(df, keys, lead)
+    return last_per_key(df, keys, lead, in_order)
 
 
 def change_set(incoming: DataFrame, stored: DataFrame | None, null_safe: bool = True,
@@ -197,6 +201,52 @@ def change_set(incoming: DataFrame, stored: DataFrame | None, null_safe: bool =
     return out.select(*[_q(c) for c in incoming.columns], "change_kind")
 
 
+def merged_rows(incoming: DataFrame, stored: DataFrame, schema: T.StructType, lead=("ingested_at",),
+                null_safe: bool = True, keep_latest: bool = False, keys=KEY) -> DataFrame:
+    """What the store holds after ``incoming``: one row per key, in the order of the keys.
+
+    Adds ``change_kind`` (``new``, ``changed``, or NULL where the stored row stays) and
+    ``colliding``, true when the incoming rows of a key differ.  The options are those
+    of :func:`publish`.  Rows of both sides are shuffled once.
+    """
+    keys = tuple(keys)
+    order = [c for c in lead if c in incoming.columns]
+    order += [c for c in incoming.columns if c not in keys and c not in order]
+    held = [c for c in schema.names if c not in keys]
+    field_of = {c: f"c{i}" for i, c in enumerate(held)}
+
+    def side(df, is_stored):
+        values = [(_q(c) if c in df.columns else F.lit(None)).cast(schema[c].dataType).alias(c) for c in schema.names]
+        return df.select(*values, F.lit(is_stored).alias("__stored"))
+
+    rows = side(incoming, False).unionByName(side(stored, True)).repartitionByRange(*[_q(k) for k in keys])
+    digest, is_stored = row_hash(rows, order), F.col("__stored")
+
+    def packed(columns):
+        return F.struct(*[_q(c).alias(field_of[c]) for c in columns], digest.alias("digest"))
+
+    found = rows.groupBy(*[_q(k) for k in keys]).agg(
+        F.max(F.when(~is_stored, packed(order))).alias("__new"),
+        F.first(F.when(is_stored, packed(held)), ignorenulls=True).alias("__old"),
+        F.min(F.when(~is_stored, digest)).alias("__low"), F.max(F.when(~is_stored, digest)).alias("__high"))
+    new, old = ({c: F.col(side).getField(field_of[c]) for c in order} for side in ("__new", "__old"))
+    if keep_latest:
+        differs = F.struct(*[new[c].alias(field_of[c]) for c in order]) > F.struct(*[old[c].alias(field_of[c]) for c in order])
+    elif null_safe:
+        differs = F.col("__new.digest") != F.col("__old.digest")
+    else:
+        differs = reduce(lambda a, b: a | b, [F.coalesce(new[c] != old[c], F.lit(False)) for c in order], F.lit(False))
+    kind = (F.when(F.col("__new").isNull(), F.lit(None).cast("string"))
+             .when(F.col("__old").isNull(), F.lit("new")).when(differs, F.lit("changed")))
+    found = found.withColumn("change_kind", kind)
+    takes_new = F.col("change_kind").isNotNull()
+    return found.select(
+        *[_q(c) if c in keys else
+          F.when(takes_new, new.get(c, F.lit(None))).otherwise(F.col("__old").getField(field_of[c])).alias(c)
+          for c in schema.names],
+        "change_kind", F.coalesce(F.col("__low") != F.col("__high"), F.lit(False)).alias("colliding"))
+
+
 def pending_changes(spark: SparkSession, df: DataFrame, target: str, container: str,
                     data_type: str, lead=("ingested_at",), null_safe: bool = True,
                     extra_keys=()) -> DataFrame:
@@ -254,40 +304,43 @@ def _record_schema(spark: SparkSession, path: str, schema: T.StructType, within)
     write_text(spark, f"{path}/{SCHEMA}", T.StructType([*schema, *level]).json())
 
 
+def unsorted_writes(spark: SparkSession) -> SparkSession:
+    """A session whose tasks write several partitions side by side.
+
+    By default a task sorts all its rows by partition first, which spills when it
+    reads large files.
+    """
+    other = spark.newSession()
+    other.conf.set("spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES))
+    return other
+
+
 def _finish_interrupted(spark: SparkSession, path: str) -> None:
     """Put in place merged years that an interrupted publish left complete."""
     for merged in folders(spark, path, MERGED):
-        ready = read_text(spark, f"{merged}/_ready")
-        if ready and read_text(spark, f"{merged}/_in_place") is None:
-            levels = json.loads(ready)
-            _put_in_place(spark.read.parquet(f"{merged}/years"), path, levels)
-            write_text(spark, f"{merged}/_in_place", "")
-
+        if read_text(spark, f"{merged}/_ready") and read_text(spark, f"{merged}/_in_place") is None:
+            _replace_partitions(spark, merged, path)
 
-def _put_in_place(df: DataFrame, path: str, levels: list[str]) -> None:
-    (df.hint("rebalance", *map(F.col, levels)).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy(*levels).parquet(path))
 
+def _replace_partitions(spark: SparkSession, merged: str, path: str) -> None:
+    """Put the partitions that ``merged`` names as ready in place; all others keep their files."""
+    ready = json.loads(read_text(spark, f"{merged}/_ready"))
+    # A bare list of levels, as earlier versions wrote it, stands for all partitions there.
+    levels, touched = (ready, None) if isinstance(ready, list) else (ready["levels"], ready["touched"])
+    df = unsorted_writes(spark).read.parquet(f"{merged}/years")
+    if touched is not None:
+        df = df.where(reduce(lambda a, b: a | b, [
+            reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(levels, values)])
+            for values in touched]))
+    _put_in_place(df.drop(*ADDED), path, levels)
+    write_text(spark, f"{merged}/_in_place", "")
 
-def _write_years(df: DataFrame, path: str, within=None) -> None:
-    """Replace the partitions present in ``df``; all others keep their files.
 
-    Partitions are years, or ``(year, part)`` when ``within`` gives the part.
-    """
-    levels = ["year"]
-    if within is not None:
-        df = df.withColumn(PART, within.cast("int"))
-        levels.append(PART)
-    spark, merged = df.sparkSession, f"{path}/{MERGED}{uuid.uuid4().hex}"
-    try:
-        df.write.parquet(f"{merged}/years")
-        write_text(spark, f"{merged}/_ready", json.dumps(levels))
-        _put_in_place(spark.read.parquet(f"{merged}/years"), path, levels)
-        write_text(spark, f"{merged}/_in_place", "")
-    finally:
-        # Complete years that are not in place yet are kept for the next publish.
-        if read_text(spark, f"{merged}/_ready") is None or read_text(spark, f"{merged}/_in_place") is not None:
-            remove_own(spark, merged)
+def _put_in_place(df: DataFrame, path: str, levels: list[str]) -> None:
+    if len(levels) > 1:
+        # Merged rows are in the order of years and ids: only parts of a year must be gathered.
+        df = df.hint("rebalance", *map(F.col, levels))
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*levels).parquet(path)
 
 
 def _warn_collisions(n: int, container: str, data_type: str) -> None:
@@ -326,8 +379,8 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
 
     Into an empty slice every row is new, so the rows are written in one job
     that also counts them and fails before committing on a NULL key.
-    Otherwise the change set is staged and counted first, then only the
-    touched years are rewritten.
+    Otherwise the merged years are staged and counted first, then only those
+    with changes are replaced.
     """
     keys = KEY + tuple(extra_keys)
     for k in keys:
@@ -342,10 +395,7 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
         other = F.lit(f"documents for {what} of a year that was not announced")
         df = df.where(F.when(F.col("year").isNull() | F.col("year").isin(list(years)), F.lit(True))
                        .otherwise(F.raise_error(other).cast("boolean")))
-    keyed = one_per_key(df, lead, keys)
     raw = read_slice(spark, target, container, data_type, keep_part=True)
-    if raw is not None and years is not None:
-        raw = raw.where(F.col("year").isin(list(years)))
     stored = raw.drop(PART) if raw is not None and PART in raw.columns else raw
     if raw is not None and (PART in raw.columns) != (within is not None):
         raise ValueError(f"{what} is stored {'with' if PART in raw.columns else 'without'} a "
@@ -356,12 +406,12 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
     if stored is None:
         _record_schema(spark, path, schema, within)
         seen = Observation(f"publish {what} {uuid.uuid4().hex}")
-        # Few, large files: rows of a year meet before the write, and are counted there.
-        levels = [F.col("year")]
+        # Few, large files: rows come in the order of years, and are counted before the write.
+        keyed = _null_key_guard(one_per_key(df, lead, keys, in_order=True), what)
         if within is not None:
-            keyed = keyed.withColumn(PART, within.cast("int"))
-            levels, within = [*levels, F.col(PART)], F.col(PART)
-        rows = _null_key_guard(keyed, what).hint("rebalance", *levels).observe(
+            keyed, within = keyed.withColumn(PART, within.cast("int")), F.col(PART)
+            keyed = keyed.hint("rebalance", F.col("year"), within)
+        rows = keyed.observe(
             seen,
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("colliding")).alias("colliding"),
@@ -380,55 +430,42 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
         return PublishReport(container, data_type, m["rows"], 0, len(m["years"]), m["colliding"],
                              len(m["parts"]), {r["year"]: (r["count"], 0) for r in per_year})
 
-    marked = change_set(keyed, stored, null_safe, ignore=("colliding",), keep_unchanged=True,
-                        keys=keys, latest=list(lead) if keep_latest else None)
-    staging = fresh_dir(spark, f"staging-{container}-{data_type}")
+    if years is None:
+        years = [r["year"] for r in df.select("year").distinct().collect()]
+    stored = stored.where(F.col("year").isin([y for y in years if y is not None]))
+    merged = merged_rows(_null_key_guard(df, what), stored, schema, lead, null_safe, keep_latest, keys)
+    levels = ["year"]
+    if within is not None:
+        merged = merged.withColumn(PART, within.cast("int"))
+        levels.append(PART)
+    staging = f"{path}/{MERGED}{uuid.uuid4().hex}"
     try:
-        # One job stages the change set together with the keys held by
-        # several different rows, so nothing is recomputed for the counts.
-        staged = (_null_key_guard(marked, what)
-                  .where(F.col("change_kind").isNotNull() | F.col("colliding")))
-        _raise_key_errors(lambda: staged.write.parquet(staging), what)
-        marked_rows = spark.read.parquet(staging)
-        part = (within if within is not None else no_part).alias(PART)
-        summary = (marked_rows.groupBy("year", part, "change_kind")
-                              .agg(F.count(F.lit(1)).alias("rows"),
-                                   F.count_if(F.col("colliding")).alias("colliding"))
-                              .collect())
+        _raise_key_errors(lambda: merged.write.parquet(f"{staging}/years"), what)
+        # Only these columns are read for the counts.
+        summary = (spark.read.schema(merged.schema).parquet(f"{staging}/years")
+                        .groupBy(*levels, "change_kind")
+                        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("colliding")).alias("colliding"))
+                        .collect())
         n_collide = sum(r["colliding"] for r in summary)
         _warn_collisions(n_collide, container, data_type)
-        rows_new = sum(r["rows"] for r in summary if r["change_kind"] == "new")
-        rows_changed = sum(r["rows"] for r in summary if r["change_kind"] == "changed")
-        touched = sorted({(r["year"], r[PART]) for r in summary if r["change_kind"] is not None},
-                         key=str)
-        changed_years = sorted({y for y, _ in touched})
-
-        def rows_of(year, kind):
-            return sum(r["rows"] for r in summary if (r["year"], r["change_kind"]) == (year, kind))
-
-        report = PublishReport(container, data_type, rows_new, rows_changed, len(changed_years), n_collide,
-                               len(touched),
-                               {y: (rows_of(y, "new"), rows_of(y, "changed")) for y in changed_years})
-        if not touched:
-            return report
-        fresh = (marked_rows.where(F.col("change_kind").isNotNull())
-                            .drop("colliding", "change_kind"))
-        kept = stored.where(F.col("year").isin(changed_years))
-        if within is not None:
-            # Filters on the partition columns, so only touched folders are read.
-            in_touched = reduce(lambda a, b: a | b, [
-                (F.col("year") == F.lit(y)) & (F.col(PART) == F.lit(p)) for y, p in touched])
-            kept = raw.where(F.col("year").isin(changed_years)).where(in_touched).drop(PART)
-        kept = kept.join(fresh.select(*[_q(k) for k in keys]), list(keys), "left_anti")
-        merged = kept.unionByName(fresh, allowMissingColumns=True)
-        merged = merged.select(*[_q(c) for c in fresh.columns],
-                               *[_q(c) for c in merged.columns if c not in fresh.columns])
-        _record_schema(spark, path, schema, within)
-        merged = merged.select(*[_q(c).cast(schema[c].dataType).alias(c) for c in merged.columns])
-        _write_years(merged, path, within)
+        changes = [r for r in summary if r["change_kind"] is not None]
+        touched = sorted({tuple(r[c] for c in levels) for r in changes}, key=str)
+        changed_years = sorted({values[0] for values in touched})
+
+        def rows_of(kind, *of):
+            return sum(r["rows"] for r in changes if r["change_kind"] == kind and (not of or r["year"] in of))
+
+        report = PublishReport(container, data_type, rows_of("new"), rows_of("changed"), len(changed_years), n_collide,
+                               len(touched), {y: (rows_of("new", y), rows_of("changed", y)) for y in changed_years})
+        if touched:
+            _record_schema(spark, path, schema, within)
+            write_text(spark, f"{staging}/_ready", json.dumps({"levels": levels, "touched": touched}))
+            _replace_partitions(spark, staging, path)
         return report
     finally:
-        remove_own(spark, staging)
+        # Complete years that are not in place yet are kept for the next publish.
+        if read_text(spark, f"{staging}/_ready") is None or read_text(spark, f"{staging}/_in_place") is not None:
+            remove_own(spark, staging)
 
 
 def stored_documents(spark: SparkSession, target: str, container: str, data_type: str,

@@ -12,6 +12,7 @@ from scorebook.store.published import (
     PART,
     change_set,
     decode_epoch_day,
+    merged_rows,
     one_per_key,
     pending_changes,
     publish,
@@ -233,3 +234,22 @@ def test_stored_side_of_the_comparison_sends_no_values(spark, scratch):
     plan = change_set(docs, read_slice(spark, scratch, "batter", "daily"))._jdf.queryExecution()
     joined = [line for line in plan.optimizedPlan().toString().splitlines() if "__old" in line and "Project" in line]
     assert any("xxhash64" in line for line in joined)
+
+
+def test_incoming_and_stored_rows_are_shuffled_once(spark, scratch):
+    docs = _docs(spark, [_row(1, 1, 1, 0.5, 10)])
+    publish(spark, docs, scratch, "batter", "daily")
+    merged = merged_rows(docs, read_slice(spark, scratch, "batter", "daily"), docs.schema)
+    for df in (merged, one_per_key(docs, in_order=True)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange ") == 1, plan
+
+
+def test_columns_only_the_store_has_stay_with_unchanged_documents(spark, scratch):
+    from pyspark.sql import functions as F
+    docs = _docs(spark, [_row(1, 1, 1, 0.5, 10), _row(2, 2, 1, 0.5, 10), _row(3, 3, 1, 0.5, 10)])
+    publish(spark, docs.withColumn("extra", F.lit("x")), scratch, "batter", "daily")
+    report = publish(spark, _docs(spark, [_row(1, 1, 1, 0.5, 10), _row(2, 2, 4, 0.5, 10)]), scratch, "batter", "daily")
+    assert (report.rows_new, report.rows_changed) == (0, 1)
+    stored = {r.player_id: (r.H, r.extra) for r in read_slice(spark, scratch, "batter", "daily").collect()}
+    assert stored == {1: (1, "x"), 2: (4, None), 3: (1, "x")}
