@@ -9,43 +9,63 @@ The choice therefore never depends on partitioning or arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+# Rows that one task sorts in memory; game documents take about 350 bytes each there.
+ROWS_PER_TASK = 1_000_000
+
+# With more tasks than this to send rows to, Spark sorts them before the shuffle too.
+MOST_TASKS = 200
+
 
 def _q(c: str) -> str:
     return f"`{c}`"
 
 
-def last_per_key(df: DataFrame, keys, lead=(), in_order: bool = False) -> DataFrame:
+def last_per_key(df: DataFrame, keys, lead=(), in_order: bool = False, tasks: int | None = None) -> DataFrame:
     """One row per ``keys`` plus ``colliding``, true when the key's rows differ.
 
     The survivor sorts last by ``lead`` then by every other column in order.
     It comes from ``max`` over a struct, which Spark aggregates in sorted order.
     So rows are dealt by key first and sorted once, in parts of a bounded size;
-    otherwise each task would sort all it reads, and send the hashes along.  The
-    smallest and the largest hash of a key's rows differ when the rows do.
+    otherwise each task would sort all it reads.  A key's rows differ when the
+    smallest and the largest of them do.
 
     With ``in_order`` rows are dealt by ranges of the keys, so the result comes sorted
     by them and can be written in folders of the first key without another shuffle.
+    ``tasks`` says to how many tasks they are dealt (see :func:`enough_tasks`).
     """
     keys = tuple(keys)
     lead = [c for c in lead if c in df.columns]
-    rest = [c for c in df.columns if c not in keys and c not in lead]
-    order = lead + rest
+    order = lead + [c for c in df.columns if c not in keys and c not in lead]
     packed = F.struct(*[F.col(_q(c)).alias(f"c{i}") for i, c in enumerate(order)])
-    digest = row_hash(df, order)
-    dealt = (df.repartitionByRange if in_order else df.repartition)(*[F.col(_q(k)) for k in keys])
-    agg = dealt.groupBy(*[F.col(_q(k)) for k in keys]).agg(
-        F.max(packed).alias("last"), F.min(digest).alias("low"), F.max(digest).alias("high"))
+    agg = dealt(df, keys, in_order, tasks).groupBy(*[F.col(_q(k)) for k in keys]).agg(
+        F.max(packed).alias("last"), F.min(packed).alias("first"))
     return agg.select(
         *[F.col(_q(c)) if c in keys else F.col("last").getField(f"c{order.index(c)}").alias(c)
           for c in df.columns],
-        (F.col("low") != F.col("high")).alias("colliding"),
+        (F.col("first") != F.col("last")).alias("colliding"),
     )
 
 
+def dealt(df: DataFrame, keys, in_order: bool = False, tasks: int | None = None) -> DataFrame:
+    """``df`` with all rows of a key in one task; with ``in_order`` each task has a range of the keys."""
+    columns = [F.col(_q(k)) for k in keys]
+    return (df.repartitionByRange if in_order else df.repartition)(*([tasks] if tasks else []), *columns)
+
+
+def enough_tasks(spark: SparkSession, rows: int) -> int | None:
+    """Tasks among which to deal ``rows``, so that each can sort its share in memory.
+
+    None where ``spark.sql.shuffle.partitions`` is enough; adaptive execution then joins small
+    shares.  It never asks for more than ``MOST_TASKS``.
+    """
+    tasks = min(MOST_TASKS, -(-rows // ROWS_PER_TASK))
+    return tasks if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def keep_last_per_key(df: DataFrame, keys, lead=()) -> DataFrame:
     """One row per ``keys``: the one that sorts last by ``lead`` then the rest."""
     return last_per_key(df, keys, lead).drop("colliding")
@@ -59,17 +79,18 @@ def row_hash(df: DataFrame, columns, types: StructType | None = None) -> Column:
     to these first and a column that ``df`` lacks counts as NULL, so that rows of
     two tables compare by their hashes.
     """
-    values, nulls = [], [F.lit("")]
-    for c in columns:
+    values, nulls = [], [F.lit(0).cast("bigint")]
+    for i, c in enumerate(columns):
         kind = (types or df.schema)[c].dataType
         value = F.col(_q(c)) if c in df.columns else F.lit(None)
         value = value.cast(kind) if types else value
-        nulls.append(F.isnull(value).cast("int").cast("string"))
+        if i and i % 63 == 0:
+            nulls.append(F.lit(0).cast("bigint"))
+        nulls[-1] = nulls[-1].bitwiseOR(F.when(F.isnull(value), F.lit(1 << i % 63).cast("bigint")).otherwise(F.lit(0).cast("bigint")))
         nested = isinstance(kind, (ArrayType, MapType, StructType))
         values.append(F.to_json(F.struct(value.alias("v")), {"ignoreNullFields": "false"}) if nested else value)
-    missing = F.concat(*nulls)
-    return F.struct(F.xxhash64(missing, *values).alias("a"),
-                    F.xxhash64(F.lit(1), missing, *values).alias("b"))
+    return F.struct(F.xxhash64(*nulls, *values).alias("a"),
+                    F.xxhash64(F.lit(1), *nulls, *values).alias("b"))
 
 
 def key_collisions(df: DataFrame, keys) -> DataFrame:

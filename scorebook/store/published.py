@@ -40,11 +40,11 @@ import uuid
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scorebook.operators.dedup import last_per_key, row_hash
+from scorebook.operators.dedup import dealt, enough_tasks, last_per_key, row_hash
 from scorebook.store.workspace import (
     folders, fresh_dir, has_files, make_dirs, read_text, remove_own, write_text)
 
@@ -147,13 +147,14 @@ def read_slice_or_empty(spark: SparkSession, target: str, container: str, data_t
     ])
 
 
-def one_per_key(df: DataFrame, lead=("ingested_at",), keys=KEY, in_order: bool = False) -> DataFrame:
+def one_per_key(df: DataFrame, lead=("ingested_at",), keys=KEY, in_order: bool = False,
+                tasks: int | None = None) -> DataFrame:
     """One row per stored key plus ``colliding``, true when the key's rows differ.
 
     The survivor sorts last by ``lead`` then by the other columns in output
     order, NULL lowest, text by code point.
     """
-    return last_per_key(df, keys, lead, in_order)
+    return last_per_key(df, keys, lead, in_order, tasks)
 
 
 def change_set(incoming: DataFrame, stored: DataFrame | None, null_safe: bool = True,
@@ -202,48 +203,49 @@ def change_set(incoming: DataFrame, stored: DataFrame | None, null_safe: bool =
 
 
 def merged_rows(incoming: DataFrame, stored: DataFrame, schema: T.StructType, lead=("ingested_at",),
-                null_safe: bool = True, keep_latest: bool = False, keys=KEY) -> DataFrame:
+                null_safe: bool = True, keep_latest: bool = False, keys=KEY, tasks: int | None = None) -> DataFrame:
     """What the store holds after ``incoming``: one row per key, in the order of the keys.
 
     Adds ``change_kind`` (``new``, ``changed``, or NULL where the stored row stays) and
     ``colliding``, true when the incoming rows of a key differ.  The options are those
-    of :func:`publish`.  Rows of both sides are shuffled once.
+    of :func:`publish`.  Rows of both sides are shuffled and sorted once: a key's stored
+    row comes first and the incoming row to keep comes last.
     """
     keys = tuple(keys)
     order = [c for c in lead if c in incoming.columns]
     order += [c for c in incoming.columns if c not in keys and c not in order]
     held = [c for c in schema.names if c not in keys]
-    field_of = {c: f"c{i}" for i, c in enumerate(held)}
 
     def side(df, is_stored):
         values = [(_q(c) if c in df.columns else F.lit(None)).cast(schema[c].dataType).alias(c) for c in schema.names]
         return df.select(*values, F.lit(is_stored).alias("__stored"))
 
-    rows = side(incoming, False).unionByName(side(stored, True)).repartitionByRange(*[_q(k) for k in keys])
-    digest, is_stored = row_hash(rows, order), F.col("__stored")
+    is_stored = F.col("__stored")
+    rows = dealt(side(incoming, False).unionByName(side(stored, True)), keys, in_order=True, tasks=tasks)
+    rows = rows.withColumn("__hash", F.when(~is_stored, row_hash(rows, order)))
+    by_key = Window.partitionBy(*[_q(k) for k in keys]).orderBy(is_stored.desc(), *[_q(c) for c in order])
+    # Only columns as they are go into the window: what it computes itself would be sorted along.
+    old = {c: F.col(f"__old{i}") for i, c in enumerate(held)}
+    found = rows.select(
+        *[_q(c) for c in schema.names], "__stored", F.lead("__stored").over(by_key).alias("__next"),
+        F.first("__stored").over(by_key).alias("__held"),
+        *[F.first(_q(c)).over(by_key).alias(f"__old{i}") for i, c in enumerate(held)],
+        F.min("__hash").over(by_key).alias("__low"), F.max("__hash").over(by_key).alias("__high"),
+    ).where(F.col("__next").isNull())
 
-    def packed(columns):
-        return F.struct(*[_q(c).alias(field_of[c]) for c in columns], digest.alias("digest"))
-
-    found = rows.groupBy(*[_q(k) for k in keys]).agg(
-        F.max(F.when(~is_stored, packed(order))).alias("__new"),
-        F.first(F.when(is_stored, packed(held)), ignorenulls=True).alias("__old"),
-        F.min(F.when(~is_stored, digest)).alias("__low"), F.max(F.when(~is_stored, digest)).alias("__high"))
-    new, old = ({c: F.col(side).getField(field_of[c]) for c in order} for side in ("__new", "__old"))
     if keep_latest:
-        differs = F.struct(*[new[c].alias(field_of[c]) for c in order]) > F.struct(*[old[c].alias(field_of[c]) for c in order])
+        differs = F.struct(*[_q(c).alias(f"c{i}") for i, c in enumerate(order)]) > F.struct(
+            *[old[c].alias(f"c{i}") for i, c in enumerate(order)])
     elif null_safe:
-        differs = F.col("__new.digest") != F.col("__old.digest")
+        differs = reduce(lambda a, b: a | b, [~_q(c).eqNullSafe(old[c]) for c in order], F.lit(False))
     else:
-        differs = reduce(lambda a, b: a | b, [F.coalesce(new[c] != old[c], F.lit(False)) for c in order], F.lit(False))
-    kind = (F.when(F.col("__new").isNull(), F.lit(None).cast("string"))
-             .when(F.col("__old").isNull(), F.lit("new")).when(differs, F.lit("changed")))
+        differs = reduce(lambda a, b: a | b, [F.coalesce(_q(c) != old[c], F.lit(False)) for c in order], F.lit(False))
+    kind = (F.when(is_stored, F.lit(None).cast("string"))
+             .when(~F.col("__held"), F.lit("new")).when(differs, F.lit("changed")))
     found = found.withColumn("change_kind", kind)
-    takes_new = F.col("change_kind").isNotNull()
+    stays = F.col("__held") & F.col("change_kind").isNull()
     return found.select(
-        *[_q(c) if c in keys else
-          F.when(takes_new, new.get(c, F.lit(None))).otherwise(F.col("__old").getField(field_of[c])).alias(c)
-          for c in schema.names],
+        *[_q(c) if c in keys else F.when(stays, old[c]).otherwise(_q(c)).alias(c) for c in schema.names],
         "change_kind", F.coalesce(F.col("__low") != F.col("__high"), F.lit(False)).alias("colliding"))
 
 
@@ -252,7 +254,7 @@ def pending_changes(spark: SparkSession, df: DataFrame, target: str, container:
                     extra_keys=()) -> DataFrame:
     """The rows a publish of ``df`` would write, with ``change_kind``; nothing is written."""
     keys = KEY + tuple(extra_keys)
-    incoming = one_per_key(df, lead, keys).drop("colliding")
+    incoming = one_per_key(df, lead, keys, tasks=enough_tasks(spark, df.count())).drop("colliding")
     return change_set(incoming, read_slice(spark, target, container, data_type), null_safe,
                       keys=keys)
 
@@ -407,7 +409,7 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
         _record_schema(spark, path, schema, within)
         seen = Observation(f"publish {what} {uuid.uuid4().hex}")
         # Few, large files: rows come in the order of years, and are counted before the write.
-        keyed = _null_key_guard(one_per_key(df, lead, keys, in_order=True), what)
+        keyed = _null_key_guard(one_per_key(df, lead, keys, in_order=True, tasks=enough_tasks(spark, df.count())), what)
         if within is not None:
             keyed, within = keyed.withColumn(PART, within.cast("int")), F.col(PART)
             keyed = keyed.hint("rebalance", F.col("year"), within)
@@ -431,9 +433,13 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
                              len(m["parts"]), {r["year"]: (r["count"], 0) for r in per_year})
 
     if years is None:
-        years = [r["year"] for r in df.select("year").distinct().collect()]
+        counted = {r["year"]: r["count"] for r in df.groupBy("year").count().collect()}
+        years, n_incoming = list(counted), sum(counted.values())
+    else:
+        n_incoming = df.count()
     stored = stored.where(F.col("year").isin([y for y in years if y is not None]))
-    merged = merged_rows(_null_key_guard(df, what), stored, schema, lead, null_safe, keep_latest, keys)
+    tasks = enough_tasks(spark, n_incoming + stored.count())
+    merged = merged_rows(_null_key_guard(df, what), stored, schema, lead, null_safe, keep_latest, keys, tasks)
     levels = ["year"]
     if within is not None:
         merged = merged.withColumn(PART, within.cast("int"))

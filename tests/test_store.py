@@ -253,3 +253,25 @@ def test_columns_only_the_store_has_stay_with_unchanged_documents(spark, scratch
     assert (report.rows_new, report.rows_changed) == (0, 1)
     stored = {r.player_id: (r.H, r.extra) for r in read_slice(spark, scratch, "batter", "daily").collect()}
     assert stored == {1: (1, "x"), 2: (4, None), 3: (1, "x")}
+
+
+def test_large_publishes_are_dealt_to_more_tasks(spark, scratch, monkeypatch):
+    """With few shuffle partitions, tasks would sort more than fits in memory."""
+    monkeypatch.setattr("scorebook.operators.dedup.ROWS_PER_TASK", 10)
+    rows = [_row(p, d, 1, 0.5, 10) for p in range(12) for d in range(1, 21)]
+    publish(spark, _docs(spark, rows), scratch, "batter", "daily")
+    assert len(_files(scratch)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    changes = pending_changes(spark, _docs(spark, rows), scratch, "batter", "daily")
+    assert "hashpartitioning(year#" in (plan := changes._jdf.queryExecution().executedPlan().toString())
+    assert ", 24)" in plan
+    report = publish(spark, _docs(spark, [*rows, _row(99, 1, 1, 0.5, 10)]), scratch, "batter", "daily")
+    assert (report.rows_new, report.rows_changed) == (1, 0)
+    assert len(_stored(spark, scratch)) == len(rows) + 1
+
+
+def test_a_merge_sorts_only_documents_and_one_hash(spark, scratch):
+    """Values that a window computes itself would be sorted along with the documents."""
+    docs = _docs(spark, [_row(1, 1, 1, 0.5, 10)])
+    merged = merged_rows(docs, docs, docs.schema)._jdf.queryExecution().optimizedPlan().toString()
+    below = merged.split("Window", 1)[1]
+    assert "_w0" not in below.split("Repartition", 1)[0] and "Aggregate" not in merged
