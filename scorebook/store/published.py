@@ -12,8 +12,9 @@ Publishing a DataFrame into a slice:
    is dropped silently.  Rows with a NULL ``year`` or ``id`` are rejected.
 2. Into an empty slice, write every row in one job that counts as it goes
    and fails before committing on a NULL key.
-3. Otherwise bring incoming and stored rows together by key, once, reading only
-   the years that come in.  A key that is not stored is *new*; a stored key whose
+3. Otherwise leave out the years whose rows are those of their last publish, told by
+   sums of row hashes, if their stored files are still the same.  Bring incoming and
+   stored rows of the others together by key, once.  A key that is not stored is *new*; a stored key whose
    row differs in any incoming column is *changed*.  The comparison is null-safe,
    so a change to or from NULL counts; a column the store lacks counts as NULL
    there, and columns only the store has are ignored.  What each of these years
@@ -34,6 +35,7 @@ The store assumes one writer per slice at a time.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import uuid
@@ -64,6 +66,7 @@ OPEN_FILES = 64
 # Files and folders of a slice that hold no documents.
 SCHEMA = "_document_schema.json"
 MERGED = "_merged-"
+RECEIPTS = "_published_years.json"
 
 
 @dataclass(frozen=True)
@@ -317,6 +320,37 @@ def unsorted_writes(spark: SparkSession) -> SparkSession:
     return other
 
 
+def _fingerprints(df: DataFrame, options) -> dict:
+    """For each year of ``df`` its number of rows and a text that only the same rows, in any order, share.
+
+    It also tells apart other columns and other ``options``.
+    """
+    how = hashlib.sha256(json.dumps([df.schema.json(), *options]).encode()).hexdigest()
+    sums = [F.sum(F.col(f"hash.{c}").cast("decimal(20,0)")).alias(c) for c in "ab"]
+    found = df.select("year", row_hash(df, df.columns).alias("hash")).groupBy("year").agg(F.count(F.lit(1)).alias("rows"), *sums)
+    return {r["year"]: (r["rows"], f"{r['rows']} {r['a']} {r['b']} {how}") for r in found.collect()}
+
+
+def _files_by_year(stored: DataFrame) -> dict[str, str]:
+    """For each stored year a digest of its files' names, which are new whenever it is rewritten."""
+    found: dict[str, list[str]] = {}
+    for file in stored.inputFiles():
+        year, name = file.rsplit("/year=", 1)[1].split("/", 1)
+        found.setdefault(year, []).append(name)
+    return {year: hashlib.sha256("\n".join(sorted(names)).encode()).hexdigest() for year, names in found.items()}
+
+
+def _receipts(spark: SparkSession, path: str) -> dict[str, dict]:
+    return json.loads(read_text(spark, f"{path}/{RECEIPTS}") or "{}")
+
+
+def _record_receipts(spark: SparkSession, path: str, stored: DataFrame, arrived: dict, colliding: dict) -> None:
+    """Note what was published last for each year of ``arrived``, and which files hold the result."""
+    files = _files_by_year(stored)
+    new = {str(y): {"rows": rows, "files": files.get(str(y)), "colliding": colliding.get(y, 0)} for y, (_, rows) in arrived.items()}
+    write_text(spark, f"{path}/{RECEIPTS}", json.dumps({**_receipts(spark, path), **new}))
+
+
 def _finish_interrupted(spark: SparkSession, path: str) -> None:
     """Put in place merged years that an interrupted publish left complete."""
     for merged in folders(spark, path, MERGED):
@@ -382,7 +416,8 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
     Into an empty slice every row is new, so the rows are written in one job
     that also counts them and fails before committing on a NULL key.
     Otherwise the merged years are staged and counted first, then only those
-    with changes are replaced.
+    with changes are replaced.  A year whose rows all came in the last publish
+    too is neither shuffled nor staged, unless ``years`` announces a small delivery.
     """
     keys = KEY + tuple(extra_keys)
     for k in keys:
@@ -404,12 +439,14 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
                          f"level below year; publish it the same way")
     no_part = F.lit(None).cast("int")
     schema = _joint_schema(df, stored, what)
+    arrived = _fingerprints(df, [list(keys), list(lead), null_safe, keep_latest]) if years is None else {}
+    n_incoming = sum(n for n, _ in arrived.values()) if years is None else df.count()
 
     if stored is None:
         _record_schema(spark, path, schema, within)
         seen = Observation(f"publish {what} {uuid.uuid4().hex}")
         # Few, large files: rows come in the order of years, and are counted before the write.
-        keyed = _null_key_guard(one_per_key(df, lead, keys, in_order=True, tasks=enough_tasks(spark, df.count())), what)
+        keyed = _null_key_guard(one_per_key(df, lead, keys, in_order=True, tasks=enough_tasks(spark, n_incoming)), what)
         if within is not None:
             keyed, within = keyed.withColumn(PART, within.cast("int")), F.col(PART)
             keyed = keyed.hint("rebalance", F.col("year"), within)
@@ -420,6 +457,7 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
             F.collect_set("year").alias("years"),
             F.collect_set(F.struct(F.col("year"), within if within is not None else no_part))
              .alias("parts"),
+            *[F.count_if(F.col("colliding") & F.col("year").eqNullSafe(F.lit(y))).alias(f"colliding in {y}") for y in arrived],
         )
         written = (rows.drop("colliding").write.mode("overwrite")
                    .option("partitionOverwriteMode", "dynamic")
@@ -428,15 +466,26 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
         m = seen.get
         _warn_collisions(m["colliding"], container, data_type)
         # No column is read for this, only the row counts that the files record.
-        per_year = read_slice(spark, target, container, data_type).groupBy("year").count().collect() if m["rows"] else []
+        now = read_slice(spark, target, container, data_type) if m["rows"] else None
+        per_year = now.groupBy("year").count().collect() if now is not None else []
+        if now is not None and arrived:
+            _record_receipts(spark, path, now, arrived, {y: m[f"colliding in {y}"] for y in arrived})
         return PublishReport(container, data_type, m["rows"], 0, len(m["years"]), m["colliding"],
                              len(m["parts"]), {r["year"]: (r["count"], 0) for r in per_year})
 
+    n_collide = 0
     if years is None:
-        counted = {r["year"]: r["count"] for r in df.groupBy("year").count().collect()}
-        years, n_incoming = list(counted), sum(counted.values())
-    else:
-        n_incoming = df.count()
+        receipts, files = _receipts(spark, path), _files_by_year(raw)
+        same = [y for y, (_, rows) in arrived.items() if (r := receipts.get(str(y))) and r["rows"] == rows
+                and r["files"] is not None and r["files"] == files.get(str(y))]
+        n_collide = sum(receipts[str(y)]["colliding"] for y in same)
+        arrived = {y: a for y, a in arrived.items() if y not in same}
+        if not arrived:
+            _warn_collisions(n_collide, container, data_type)
+            return PublishReport(container, data_type, colliding_keys=n_collide)
+        if same:
+            df = df.where(F.col("year").isNull() | ~F.col("year").isin(same))
+        years, n_incoming = list(arrived), sum(n for n, _ in arrived.values())
     stored = stored.where(F.col("year").isin([y for y in years if y is not None]))
     tasks = enough_tasks(spark, n_incoming + stored.count())
     merged = merged_rows(_null_key_guard(df, what), stored, schema, lead, null_safe, keep_latest, keys, tasks)
@@ -452,7 +501,8 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
                         .groupBy(*levels, "change_kind")
                         .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("colliding")).alias("colliding"))
                         .collect())
-        n_collide = sum(r["colliding"] for r in summary)
+        colliding = {y: sum(r["colliding"] for r in summary if r["year"] == y) for y in arrived or {r["year"] for r in summary}}
+        n_collide += sum(colliding.values())
         _warn_collisions(n_collide, container, data_type)
         changes = [r for r in summary if r["change_kind"] is not None]
         touched = sorted({tuple(r[c] for c in levels) for r in changes}, key=str)
@@ -467,6 +517,8 @@ def publish(spark: SparkSession, df: DataFrame, target: str, container: str, dat
             _record_schema(spark, path, schema, within)
             write_text(spark, f"{staging}/_ready", json.dumps({"levels": levels, "touched": touched}))
             _replace_partitions(spark, staging, path)
+        if arrived:
+            _record_receipts(spark, path, read_slice(spark, target, container, data_type), arrived, colliding)
         return report
     finally:
         # Complete years that are not in place yet are kept for the next publish.

@@ -275,3 +275,30 @@ def test_a_merge_sorts_only_documents_and_one_hash(spark, scratch):
     merged = merged_rows(docs, docs, docs.schema)._jdf.queryExecution().optimizedPlan().toString()
     below = merged.split("Window", 1)[1]
     assert "_w0" not in below.split("Repartition", 1)[0] and "Aggregate" not in merged
+
+
+def test_years_that_come_again_unchanged_are_not_merged(spark, scratch, monkeypatch):
+    old = ("old_doc", 4, date(2023, 5, 1), 3, 0.3, datetime(2023, 5, 1), 2023)
+    rows = [_row(1, 1, 1, 0.5, 10), _row(1, 1, 2, 0.5, 10), _row(2, 3, None, 0.0, 11), old, old]
+    merged = []
+
+    def spy(incoming, *args):
+        merged.append(sorted(r.year for r in incoming.select("year").distinct().collect()))
+        return merged_rows(incoming, *args)
+
+    monkeypatch.setattr("scorebook.store.published.merged_rows", spy)
+    first = publish(spark, _docs(spark, rows), scratch, "batter", "daily")
+    again = publish(spark, _docs(spark, rows[::-1]), scratch, "batter", "daily")
+    assert (again.rows_written, again.colliding_keys, merged) == (0, first.colliding_keys, []) and first.colliding_keys == 1
+
+    changed = [*rows[:2], _row(2, 3, 0, 0.0, 11), old, old]
+    report = publish(spark, _docs(spark, changed), scratch, "batter", "daily")
+    assert (report.by_year, report.colliding_keys, merged) == ({2024: (0, 1)}, 1, [[2024]])
+    assert publish(spark, _docs(spark, changed), scratch, "batter", "daily").colliding_keys == 1 and len(merged) == 1
+
+    # One copy fewer is another delivery, and so is the same one after others changed the year.
+    publish(spark, _docs(spark, changed[:4]), scratch, "batter", "daily")
+    publish(spark, _docs(spark, [_row(1, 1, 9, 0.5, 10)]), scratch, "batter", "daily", years=[2024])
+    assert publish(spark, _docs(spark, changed[:4]), scratch, "batter", "daily").by_year == {2024: (0, 1)}
+    assert merged == [[2024], [2023], [2024], [2024]]
+    assert {r[0]: r[3] for r in _stored(spark, scratch)} == {"1_2024-04-01_daily": 2, "2_2024-04-03_daily": 0, "old_doc": 3}
